@@ -151,8 +151,9 @@ def country_summary(customers: DataFrame, tx: DataFrame) -> DataFrame:
 
 
 def approx_customers_per_country(customers: DataFrame, tx: DataFrame,
-                                 rsd: float = 0.01) -> DataFrame:
-    """Per country, a HyperLogLog++ estimate of the distinct buying customers.
+                                 lg_k: int = 14) -> DataFrame:
+    """Per country, a HyperLogLog estimate of the distinct buying customers
+    (relative standard error about ``1.04 / sqrt(2 ** lg_k)``).
 
     The transactions are joined to the customers as they are; each task keeps
     one small sketch per country, so only sketches cross the network after
@@ -162,7 +163,8 @@ def approx_customers_per_country(customers: DataFrame, tx: DataFrame,
     return (_known_buyers(tx).select("cust_id")
             .join(ids, "cust_id")
             .groupBy("country_code")
-            .agg(F.approx_count_distinct("cust_id", rsd).alias("approx_customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cust_id", lg_k))
+                 .cast("bigint").alias("approx_customers")))
 
 
 def orphan_transactions(customers: DataFrame, tx: DataFrame) -> DataFrame:

@@ -38,12 +38,37 @@ def node_degrees(edges: DataFrame) -> DataFrame:
 
 
 class _Graph:
-    """Distinct links and out-degrees, persisted once for all rounds."""
+    """Distinct links with the out-degree of their source, persisted once
+    for all rounds and keyed by ``(src, salt)``.
+
+    Links of ordinary sources have salt 0 and sit hash-partitioned by their
+    key, so each round joins them to the ranks without moving them again.  A
+    source with more than ``limit`` links (``1 / (2 * partitions)`` of all)
+    would make one task do a large share of every round: its links are
+    spread over ``ceil(out_degree / limit)`` salt buckets by a hash of the
+    destination, and its rank row is repeated once per bucket.  At most
+    ``2 * partitions`` sources are heavy, which bounds the broadcast table of
+    bucket counts.  Each round reads the previous ranks exactly once, so the
+    plan grows linearly between checkpoints.
+    """
 
     def __init__(self, edges: DataFrame):
+        spark = edges.sparkSession
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         links = distinct_links(edges)
-        self.links = links.persist(StorageLevel.MEMORY_AND_DISK)
-        self.degrees = out_degrees(self.links).persist(StorageLevel.MEMORY_AND_DISK)
+        degrees = out_degrees(links).persist(StorageLevel.MEMORY_AND_DISK)
+        total = degrees.agg(F.sum("out_degree")).first()[0] or 0
+        limit = max(1, total // (2 * parts))
+        buckets = F.ceil(F.col("out_degree") / F.lit(limit)).cast("int")
+        self.heavy = (degrees.where(F.col("out_degree") > limit)
+                      .select("src", buckets.alias("buckets"))
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+        salt = F.when(F.col("out_degree") > limit, F.pmod(F.xxhash64("dst"), buckets)).otherwise(0)
+        self.links = (links.join(degrees, "src")
+                      .select("src", salt.cast("int").alias("salt"), "dst", "out_degree")
+                      .repartition(parts, "src", "salt")
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+        self.degrees = degrees
 
     def start(self) -> DataFrame:
         """Every source node starts with rank 1.0."""
@@ -53,18 +78,16 @@ class _Graph:
         """One round: ranked sources share their rank over their links; a
         node's new rank is ``(1 - damping) + damping * received``.  Nodes that
         receive nothing drop out."""
-        shares = (ranks.join(self.degrees, ranks["node"] == self.degrees["src"])
-                  .select("src", (F.col("rank") / F.col("out_degree")).alias("share")))
-        received = (self.links.join(shares, "src")
-                    .groupBy(F.col("dst").alias("node"))
-                    .agg(F.sum("share").alias("received")))
+        salted = (ranks.select(F.col("node").alias("src"), "rank")
+                  .join(F.broadcast(self.heavy), "src", "left")
+                  .select("src", "rank", F.explode(F.sequence(
+                      F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt")))
+        sent = self.links.join(salted, ["src", "salt"]).select(
+            "dst", (F.col("rank") / F.col("out_degree")).alias("share"))
+        received = sent.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("received"))
         return received.select(
             "node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
 
-    def release(self) -> None:
-        self.links.unpersist()
-        self.degrees.unpersist()
-
 
 def pagerank(edges: DataFrame, iterations: int = 50, damping: float = 0.85,
              checkpoint_every: int = 5) -> DataFrame:
@@ -90,8 +113,8 @@ def pagerank_until_converged(edges: DataFrame, max_rounds: int = 200, tol: float
     ``rounds``, the number of rounds run.
 
     Each round's ranks are materialised once (persisted, and checkpointed
-    every few rounds); the convergence test is one distributed anti-match
-    that returns a single flag to the driver.
+    every few rounds); the convergence test is one distributed full-outer
+    match that returns a single flag to the driver.
     """
     graph = _Graph(edges)
     ranks = graph.start().persist(StorageLevel.MEMORY_AND_DISK)

@@ -45,8 +45,13 @@ def approx_top_words(lines: DataFrame, k: int = 100, max_items_tracked: int = 65
             .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("approx_count")))
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005,
-                          text_col: str = "value") -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens."""
+def approx_distinct_words(lines: DataFrame, lg_k: int = 16, text_col: str = "value") -> DataFrame:
+    """HyperLogLog estimate of the number of distinct tokens.
+
+    Each task folds its tokens into a sketch of ``2 ** lg_k`` registers and
+    only the sketches are merged; the relative standard error is about
+    ``1.04 / sqrt(2 ** lg_k)`` (0.4% for ``lg_k = 16``).
+    """
+    sketch = F.hll_sketch_agg("word", lg_k)
     return token_rows(lines, text_col).agg(
-        F.approx_count_distinct("word", rsd).alias("approx_distinct"))
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_distinct"))

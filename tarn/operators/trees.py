@@ -1,14 +1,12 @@
 """Category forests stored as parent links (``id, parent``) or child links
 (``id, children``).
 
-Traversals are level-synchronous frontier loops: each round is one join of
-the current frontier with the link table, so a round costs one shuffle of
-the frontier, and the number of rounds is the depth of the forest, not the
-number of nodes.  Each round's frontier is checkpointed to the session's
-checkpoint folder; that keeps plans short and lets a lost executor redo one
-round instead of the whole walk.  Cycles end walks: an upward walk carries
-the path it has taken (bounded by the depth) and stops before repeating a
-node; a downward walk from the roots never meets a cycle.
+Upward walks use pointer jumping: the number of rounds grows with the
+logarithm of the depth.  Downward breadth-first listing is a
+level-synchronous frontier loop, one join per level.  Every round's state
+is checkpointed to the session's checkpoint folder; that keeps plans short
+and lets a lost executor redo one round instead of the whole walk.  Walks
+stop before repeating a node, so cycles end them.
 """
 
 from __future__ import annotations
@@ -30,66 +28,65 @@ def _navigation(parents: DataFrame) -> DataFrame:
             .select("id", "parent", F.col("_pid").isNotNull().alias("parent_exists")))
 
 
-def walk_up(parents: DataFrame, max_depth: int = 10_000) -> tuple[DataFrame, DataFrame]:
-    """Upward walks from every category.
+def walk_up(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
+    """Upward walks from every category, by pointer jumping.
 
-    Returns ``(ancestors, ends)``: ``ancestors`` has ``start, name, level``
-    (the parent is level 1); ``ends`` has one row per start with ``last``
-    (the last node listed, or the start itself) and ``reason``: ``root``
+    Returns ``start, path, last, reason``: ``path`` lists the ancestors in
+    order (the parent first), ``last`` is the last node listed (the start
+    itself when none is) and ``reason`` says why the walk ended: ``root``
     (a null parent), ``dangling`` (a parent with no row), ``cycle`` (the
-    next node is the start) or ``loop`` (the next node was listed already).
+    next node is the start) or ``loop`` (the next node is listed already).
+
+    Round ``k`` knows, for every node, the path of its first ``2 ** k``
+    steps and the node ``2 ** k`` steps up (``jump``).  One self-join on
+    ``jump`` doubles both, so the number of rounds is about ``log2`` of the
+    depth.  A walk stops growing once its path is shorter than ``2 ** k``:
+    it reached a root or a missing parent, or it repeated a node, after
+    which a walk up a parent chain only goes round the same cycle again.
+    Paths are kept free of repeats (``array_distinct`` keeps first
+    occurrences, which is exactly the walk up to its first repeat).
     """
     nav = _navigation(parents).persist(StorageLevel.MEMORY_AND_DISK)
-    frontier = nav.select(F.col("id").alias("start"), F.col("id").alias("node"),
-                          F.lit(0).alias("level"), F.array(F.col("id")).alias("path"))
-    levels, ends = [], []
-    depth = 0
-    while True:
-        step = (frontier.join(nav, frontier["node"] == nav["id"])
-                .select("start", "node", "level", "path", "parent", "parent_exists"))
-        go_on = (F.col("parent").isNotNull() & F.col("parent_exists")
-                 & ~F.array_contains(F.col("path"), F.col("parent")))
-        step = step.withColumn("go_on", go_on).checkpoint(eager=True)
-        reason = (F.when(F.col("parent").isNull(), "root")
-                  .when(~F.col("parent_exists"), "dangling")
-                  .when(F.col("parent") == F.col("start"), "cycle")
-                  .otherwise("loop"))
-        ends.append(step.where(~F.col("go_on"))
-                    .select("start", F.col("node").alias("last"), reason.alias("reason")))
-        frontier = step.where("go_on").select(
-            "start", F.col("parent").alias("node"), (F.col("level") + 1).alias("level"),
-            F.concat(F.col("path"), F.array(F.col("parent"))).alias("path"))
-        if step.where("go_on").isEmpty():
-            break
-        depth += 1
-        if depth > max_depth:
+    step = F.when(F.col("parent_exists"), F.col("parent"))
+    state = nav.select(F.col("id").alias("start"),
+                       F.filter(F.array(step), lambda x: x.isNotNull() & (x != F.col("id"))).alias("path"),
+                       step.alias("jump")).checkpoint(eager=True)
+    span = 1
+    while not state.where(F.size("path") == span).isEmpty():
+        if span > max_depth:
             raise DepthExceeded(f"parent chains deeper than {max_depth}")
-        frontier = frontier.checkpoint(eager=True)
-        levels.append(frontier.select("start", F.col("node").alias("name"),
-                                      F.col("level").cast("int").alias("level")))
-    ancestors = _union_all(levels, "start string, name string, level int", parents)
-    return ancestors, _union_all(ends, None, parents)
-
-
-def _union_all(frames: list[DataFrame], empty_ddl: str | None, like: DataFrame) -> DataFrame:
-    if not frames:
-        return like.sparkSession.createDataFrame([], empty_ddl)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        other = state.select(F.col("start").alias("jump"), F.col("path").alias("more"),
+                             F.col("jump").alias("next_jump"))
+        grown = F.filter(F.array_distinct(F.concat("path", F.coalesce("more", F.array().cast("array<string>")))),
+                         lambda x: x != F.col("start"))
+        state = (state.join(other, "jump", "left")
+                 .select("start",
+                         F.when(F.size("path") == span, grown).otherwise(F.col("path")).alias("path"),
+                         F.col("next_jump").alias("jump"))
+                 .checkpoint(eager=True))
+        span *= 2
+    last = F.coalesce(F.try_element_at(F.col("path"), F.lit(-1)), F.col("start"))
+    ends = state.select("start", "path", last.alias("last"))
+    reason = (F.when(F.col("parent").isNull(), "root")
+              .when(~F.col("parent_exists"), "dangling")
+              .when(F.col("parent") == F.col("start"), "cycle")
+              .otherwise("loop"))
+    return (ends.join(nav.select(F.col("id").alias("last"), "parent", "parent_exists"), "last")
+            .select("start", "path", "last", reason.alias("reason")))
 
 
 def tree_ancestors(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
     """Every category's ancestors with their distance."""
-    return walk_up(parents, max_depth)[0]
+    return (walk_up(parents, max_depth)
+            .select("start", F.posexplode("path").alias("pos", "name"))
+            .select("start", "name", (F.col("pos") + 1).cast("int").alias("level")))
 
 
 def subtree_sizes(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
     """For every category, the number of categories that list it as an
     ancestor."""
-    ancestors, _ = walk_up(parents, max_depth)
-    below = ancestors.groupBy(F.col("name").alias("id")).agg(F.count(F.lit(1)).alias("descendants"))
+    below = (walk_up(parents, max_depth).select(F.explode("path").alias("id"))
+             .groupBy("id").agg(F.count(F.lit(1)).alias("descendants")))
     return (parents.select("id").join(below, "id", "left")
             .select("id", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
 
@@ -97,37 +94,22 @@ def subtree_sizes(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
 def tree_integrity_report(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
     """Categories on a cycle, with a dangling parent, or cut off from every
     root: ``id, parent, kind``."""
-    _, ends = walk_up(parents, max_depth)
+    walks = walk_up(parents, max_depth)
     nav = _navigation(parents)
-    joined = nav.join(ends, nav["id"] == ends["start"])
+    joined = nav.join(walks, nav["id"] == walks["start"])
     kind = (F.when(F.col("reason") == "cycle", "cycle")
-            .when(F.col("parent").isNotNull() & ~F.col("parent_exists"), "dangling")
+            .when(nav["parent"].isNotNull() & ~nav["parent_exists"], "dangling")
             .when(F.col("reason") != "root", "detached"))
-    return joined.select("id", "parent", kind.alias("kind")).where(F.col("kind").isNotNull())
+    return (joined.select("id", nav["parent"].alias("parent"), kind.alias("kind"))
+            .where(F.col("kind").isNotNull()))
 
 
 def tree_height(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
-    """Height in nodes of the tree below every root (null parent)."""
-    kids = (parents.where(F.col("parent").isNotNull())
-            .select(F.col("parent").alias("node"), F.col("id").alias("child"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    frontier = parents.where(F.col("parent").isNull()).select(
-        F.col("id").alias("root"), F.col("id").alias("node"))
-    heights = frontier.select("root", F.lit(1).alias("height"))
-    level = 1
-    levels = [heights]
-    while True:
-        nxt = frontier.join(kids, "node").select("root", F.col("child").alias("node"))
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
-        level += 1
-        if level > max_depth:
-            raise DepthExceeded(f"trees deeper than {max_depth}")
-        levels.append(nxt.select("root").distinct().select("root", F.lit(level).alias("height")))
-        frontier = nxt
-    every = _union_all(levels, None, parents)
-    return every.groupBy("root").agg(F.max("height").cast("int").alias("height"))
+    """Height in nodes of the tree below every root (null parent): one plus
+    the longest ancestor path among the nodes whose walk ends at it."""
+    walks = walk_up(parents, max_depth).where(F.col("reason") == "root")
+    return (walks.groupBy(F.col("last").alias("root"))
+            .agg((F.max(F.size("path")) + 1).cast("int").alias("height")))
 
 
 def parent_to_child_links(parents: DataFrame) -> DataFrame:
@@ -141,6 +123,15 @@ def parent_to_child_links(parents: DataFrame) -> DataFrame:
 
 # --- child links -------------------------------------------------------------------
 
+def _union_all(frames: list[DataFrame], empty_ddl: str, like: DataFrame) -> DataFrame:
+    if not frames:
+        return like.sparkSession.createDataFrame([], empty_ddl)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def tree_parent(children: DataFrame) -> DataFrame:
     """``node, parent`` for every id listed in some children array."""
     return (children.select(F.explode("children").alias("node"), F.col("id").alias("parent"))
@@ -153,37 +144,43 @@ def tree_descendants(children: DataFrame, max_depth: int = 10_000) -> DataFrame:
 
     Level ``n + 1`` lists the children of level ``n`` in the order of their
     parents' positions, each parent's children in array order; an id already
-    listed for the root is skipped.
+    listed for the root is skipped.  Each listed node carries its path of
+    array positions from the root; breadth-first order is the order of
+    ``(level, path)``, so ``seq`` comes from one ranking at the end instead
+    of one per level.  When no id is listed twice anywhere (a check of one
+    aggregation), nothing can be reached twice and the per-level
+    de-duplication is skipped.
     """
     rows = children.select("id", "children").persist(StorageLevel.MEMORY_AND_DISK)
-    listed_anywhere = rows.select(F.explode("children").alias("id")).where(F.col("id").isNotNull())
-    roots = rows.select("id").join(listed_anywhere.distinct(), "id", "left_anti")
+    listed = rows.select(F.explode("children").alias("id")).where(F.col("id").isNotNull())
+    repeats = not listed.groupBy("id").count().where(F.col("count") > 1).isEmpty()
+    roots = rows.select("id").join(listed.distinct(), "id", "left_anti")
     frontier = roots.select(F.col("id").alias("root"), "id", F.lit(0).alias("level"),
-                            F.lit(0).cast("bigint").alias("seq"))
+                            F.array().cast("array<int>").alias("key"))
     seen = frontier.select("root", "id")
     levels = []
     depth = 0
     while True:
-        offsets = frontier.groupBy("root").agg(F.max("seq").alias("offset"))
         cand = (frontier.join(rows, "id")
-                .select("root", F.col("seq").alias("parent_seq"), "level",
-                        F.posexplode("children").alias("pos", "child"))
+                .select("root", "level", "key", F.posexplode("children").alias("pos", "child"))
                 .where(F.col("child").isNotNull())
-                .join(seen.withColumnRenamed("id", "child"), ["root", "child"], "left_anti"))
-        first = (cand.groupBy("root", "child")
-                 .agg(F.min(F.struct("parent_seq", "pos")).alias("k"), F.first("level").alias("level")))
-        order = Window.partitionBy("root").orderBy(F.col("k.parent_seq"), F.col("k.pos"))
-        nxt = (first.join(offsets, "root")
-               .select("root", F.col("child").alias("id"), (F.col("level") + 1).alias("level"),
-                       (F.col("offset") + F.row_number().over(order)).cast("bigint").alias("seq"))
-               .checkpoint(eager=True))
+                .select("root", F.col("child").alias("id"), (F.col("level") + 1).alias("level"),
+                        F.concat("key", F.array(F.col("pos").cast("int"))).alias("key")))
+        if repeats:
+            cand = (cand.join(seen, ["root", "id"], "left_anti")
+                    .groupBy("root", "id").agg(F.min(F.struct("key", "level")).alias("k"))
+                    .select("root", "id", "k.level", "k.key"))
+        nxt = cand.checkpoint(eager=True)
         if nxt.isEmpty():
             break
         depth += 1
         if depth > max_depth:
             raise DepthExceeded(f"child links deeper than {max_depth}")
         levels.append(nxt)
-        seen = seen.unionByName(nxt.select("root", "id")).checkpoint(eager=True)
+        if repeats:
+            seen = seen.unionByName(nxt.select("root", "id"))
         frontier = nxt
-    out = _union_all(levels, "root string, id string, level int, seq bigint", children)
-    return out.select("root", "id", F.col("level").cast("int").alias("level"), "seq")
+    out = _union_all(levels, "root string, id string, level int, key array<int>", children)
+    order = Window.partitionBy("root").orderBy("level", "key")
+    return out.select("root", "id", F.col("level").cast("int").alias("level"),
+                      F.row_number().over(order).cast("bigint").alias("seq"))
