@@ -298,6 +298,11 @@ def parse_bio_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.parse_bio_messages(read_table(spark, data_dir, "bio_feed"))
 
 
+def bio_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages whose payload is not one JSON document, with a reason."""
+    return msg.invalid_messages(read_table(spark, data_dir, "bio_feed"))
+
+
 def parse_bio_messages_job(spark: SparkSession, data_dir: str, out_dir: str,
                            quarantine_dir: str) -> None:
     """Write the parsed messages and, apart, the invalid ones with offsets."""

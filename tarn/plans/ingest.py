@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarn.sources import lines as L
 from tarn.sources.sinks import write_parquet
@@ -51,6 +52,19 @@ def ingest_point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valid(spark, data_dir, "points")
 
 
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected line of the customer, transaction and point files with
+    its file, line number and reason."""
+    frames = []
+    for kind, (_, fields, _, _) in LAYOUTS.items():
+        _, bad = L.split_valid(parse_landing(spark, data_dir, kind), KEYS, fields)
+        frames.append(bad.withColumn("kind", F.lit(kind)))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("kind", *KEYS, "line", "reason")
+
+
 def ingest_job(spark: SparkSession, data_dir: str, kind: str, out_dir: str,
                quarantine_dir: str) -> None:
     """Write the typed rows of one kind of file and, separately, the bad
