@@ -155,12 +155,12 @@ def approx_customers_per_country(customers: DataFrame, tx: DataFrame,
     """Per country, a HyperLogLog estimate of the distinct buying customers
     (relative standard error about ``1.04 / sqrt(2 ** lg_k)``).
 
-    The transactions are joined to the customers as they are; each task keeps
-    one small sketch per country, so only sketches cross the network after
-    the join.
+    Buyer ids are first reduced with a partial aggregation (a hot buyer is
+    one row per task before the shuffle); after the join each task keeps one
+    small sketch per country, so only sketches cross the network.
     """
     ids = dedupe_customers(customers).select(F.col("id").alias("cust_id"), "country_code")
-    return (_known_buyers(tx).select("cust_id")
+    return (_known_buyers(tx).select("cust_id").distinct()
             .join(ids, "cust_id")
             .groupBy("country_code")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cust_id", lg_k))

@@ -12,9 +12,11 @@ stop before repeating a node, so cycles end them.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.ranking import row_number_within
+
 
 class DepthExceeded(RuntimeError):
     """A traversal ran more rounds than its ``max_depth``."""
@@ -147,7 +149,8 @@ def tree_descendants(children: DataFrame, max_depth: int = 10_000) -> DataFrame:
     listed for the root is skipped.  Each listed node carries its path of
     array positions from the root; breadth-first order is the order of
     ``(level, path)``, so ``seq`` comes from one ranking at the end instead
-    of one per level.  When no id is listed twice anywhere (a check of one
+    of one per level; the numbering splits a large tree over many tasks.
+    When no id is listed twice anywhere (a check of one
     aggregation), nothing can be reached twice and the per-level
     de-duplication is skipped.
     """
@@ -181,6 +184,5 @@ def tree_descendants(children: DataFrame, max_depth: int = 10_000) -> DataFrame:
             seen = seen.unionByName(nxt.select("root", "id"))
         frontier = nxt
     out = _union_all(levels, "root string, id string, level int, key array<int>", children)
-    order = Window.partitionBy("root").orderBy("level", "key")
-    return out.select("root", "id", F.col("level").cast("int").alias("level"),
-                      F.row_number().over(order).cast("bigint").alias("seq"))
+    numbered = row_number_within(out, "root", ["level", "key"], "seq")
+    return numbered.select("root", "id", F.col("level").cast("int").alias("level"), "seq")

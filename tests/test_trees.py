@@ -83,3 +83,12 @@ def test_descendants_breadth_first(spark, sf001):
 def test_depth_guard(parents):
     with pytest.raises(ops.DepthExceeded):
         ops.tree_ancestors(parents, max_depth=1)
+
+
+def test_row_numbers_split_large_groups(spark):
+    from tarn.functions.ranking import row_number_within
+    rows = [("big", i, f"k{i:05d}") for i in range(3000)] + [("small", i, "x") for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, a int, b string")
+    got = row_number_within(df, "g", ["a", "b"], "seq", partitions=7).collect()
+    assert sorted((r.g, r.a, r.seq) for r in got) == sorted(
+        [("big", i, i + 1) for i in range(3000)] + [("small", i, i + 1) for i in range(5)])
