@@ -82,8 +82,35 @@ def find_by_name(docs: DataFrame, first: str, last: str) -> DataFrame:
     return docs.where(name_is(first, last))
 
 
+def matches_key(column: str, value: dict | object, fields: Sequence[str] | None = None) -> Column:
+    """Equality with a whole value: for a struct column and a dict, every
+    named field must equal (NULL-safe) and every unnamed field must be NULL,
+    so ``{first, last}`` does not match a name that also has an ``aka``."""
+    if isinstance(value, dict):
+        cond = F.lit(True)
+        for f in fields or value.keys():
+            v = value.get(f)
+            cond = cond & F.col(f"{column}.{f}").eqNullSafe(F.lit(v))
+        return cond
+    return F.col(column).eqNullSafe(F.lit(value))
+
+
+def find_by_key(docs: DataFrame, column: str, value) -> DataFrame:
+    """Documents whose ``column`` equals ``value`` as a whole."""
+    fields = None
+    if isinstance(value, dict):
+        fields = [f.name for f in docs.schema[column].dataType.fields]
+    return docs.where(matches_key(column, value, fields))
+
+
+def doc_with_extreme_id(docs: DataFrame, largest: bool = True) -> DataFrame:
+    """The whole document with the largest (or smallest) id."""
+    order = F.col("id").desc() if largest else F.col("id").asc()
+    return docs.orderBy(order).limit(1)
+
+
 def doc_with_largest_id(docs: DataFrame) -> DataFrame:
-    return docs.orderBy(F.col("id").desc()).limit(1)
+    return doc_with_extreme_id(docs, largest=True)
 
 
 def first_doc_awarded_by(docs: DataFrame, giver: str) -> DataFrame:

@@ -31,6 +31,38 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
 
 
+def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], schema: str) -> DataFrame:
+    """Read headerless positional CSV with a declared schema; values may be
+    quoted, text keeps its spaces, and a value that does not fit its type
+    fails the job."""
+    return (spark.read.schema(schema).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(paths))
+
+
+def read_inferred_csv(spark: SparkSession, paths: str | Sequence[str],
+                      names: Sequence[str]) -> DataFrame:
+    """Read headerless CSV, inferring column types (an extra pass over the
+    files), and name the columns by position."""
+    return spark.read.option("inferSchema", True).csv(paths).toDF(*names)
+
+
+def read_tagged_lines(spark: SparkSession, paths: Sequence[str],
+                      tags: dict[str, str]) -> DataFrame:
+    """Read several inputs in one scan as ``tag, file_name, value``.
+
+    ``tags`` maps a substring of the file name to a tag; a line gets the tag
+    of the first substring its file name contains, and lines of files that
+    match none are dropped.
+    """
+    lines = read_lines(spark, list(paths))
+    tag = None
+    for part, name in tags.items():
+        cond = F.col("file_name").contains(part)
+        tag = F.when(cond, F.lit(name)) if tag is None else tag.when(cond, F.lit(name))
+    return lines.select(tag.alias("tag"), "file_name", "value").where(F.col("tag").isNotNull())
+
+
 def select_files(lines: DataFrame, name_part: str, suffix: str = ".csv") -> DataFrame:
     """Keep the lines of files whose name contains ``name_part`` and ends in
     ``suffix``; other files are ignored."""
