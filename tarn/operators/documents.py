@@ -252,7 +252,7 @@ def profile_columns(birth_year: Column, death_year: Column, as_of_year: int,
                     contribs: Column, years: Column) -> list[Column]:
     """``age``, ``num_contribs`` and ``min_max`` of one document."""
     age = (F.coalesce(death_year, F.lit(as_of_year)) - birth_year).cast("int")
-    num = F.coalesce(F.size(contribs), F.lit(0)).cast("int")
+    num = F.when(contribs.isNull(), F.lit(0)).otherwise(F.size(contribs)).cast("int")
     min_max = F.when(F.size(years) > 0, F.array(F.array_min(years), F.array_max(years))) \
                .otherwise(F.array().cast("array<int>"))
     return [age.alias("age"), num.alias("num_contribs"), min_max.alias("min_max")]
