@@ -69,3 +69,12 @@ def test_equal_distance_goes_to_smaller_id(spark):
     pdf = spark.createDataFrame([(5, 0)], "x long, y long")
     sdf = spark.createDataFrame([(2, 0.0, 0.0), (1, 10.0, 0.0)], "centroid_id long, x double, y double")
     assert ops.assign_nearest(pdf, sdf).first().centroid_id == 1
+
+
+def test_converged_seeds_stop_after_one_round(spark):
+    pdf = spark.createDataFrame([(0, 0), (2, 0), (10, 10), (12, 10)], "x long, y long")
+    sdf = spark.createDataFrame([(1, 1.0, 0.0), (2, 11.0, 10.0)], "centroid_id long, x double, y double")
+    rounds = ops.kmeans(pdf, sdf, 6).collect()
+    assert len(rounds) == 2 and not any(r.moved for r in rounds)
+    costs = ops.kmeans_cost(pdf, sdf, 6).collect()
+    assert [(r.iteration, r.cost, r.clusters) for r in costs] == [(0, 4.0, 2), (1, 4.0, 2)]

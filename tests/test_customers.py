@@ -118,3 +118,12 @@ def test_quantiles_are_actual_totals(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_age_range_ends_are_included(spark):
+    rows = [(i, "n", age, "male", 1, 1.0) for i, age in
+            enumerate([9, 10, 19, 20, 50, 51, 69, 70, 71, None], start=1)]
+    rows.append(rows[3])  # a repeated record
+    customers = spark.createDataFrame(rows, CUSTOMERS)
+    got = sorted(tuple(r) for r in ops.customers_in_age_range(customers, 20, 50).collect())
+    assert got == [(4, 20), (5, 50)]

@@ -89,3 +89,18 @@ def test_weight_expansion_splits_heavy_rows(spark):
     df = spark.createDataFrame([(1, 7), (2, 1)], "x long, weight long")
     got = sorted(r.x for r in ops.expand_by_weight(df, chunk=3).collect())
     assert got == [1] * 7 + [2]
+
+
+def test_top_cells_ties_and_few_cells(spark):
+    # two isolated single points: both have density 0, ties go to the smaller id
+    pdf = spark.createDataFrame([(5000, 5000), (100, 100), (20, 1), (21, 1)], "x long, y long")
+    dens = ops.relative_density(pdf)
+    top = [tuple(r) for r in ops.top_dense_cells(dens, 50).collect()]
+    ids = [r[1] for r in top]
+    assert len(top) == 4 and [r[0] for r in top] == [1, 2, 3, 4]
+    # cells 1 (corner, 3 neighbours) and 2 (edge, 5) hold x = 20 and x = 21 and
+    # see each other: densities 1 / (1 / 3) and 1 / (1 / 5)
+    assert ids[:2] == [2, 1] and top[0][2] == 5.0 and top[1][2] == 3.0
+    assert ids[2:] == sorted(ids[2:])
+    nbrs = ops.top_cell_neighbors(dens, 2).collect()
+    assert {r.cell_id for r in nbrs} == {1, 2} and len(nbrs) == 6
