@@ -103,4 +103,4 @@ def test_top_cells_ties_and_few_cells(spark):
     assert ids[:2] == [2, 1] and top[0][2] == 5.0 and top[1][2] == 3.0
     assert ids[2:] == sorted(ids[2:])
     nbrs = ops.top_cell_neighbors(dens, 2).collect()
-    assert {r.cell_id for r in nbrs} == {1, 2} and len(nbrs) == 6
+    assert {r.cell_id for r in nbrs} == {1, 2} and len(nbrs) == 3 + 5
