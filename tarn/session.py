@@ -13,10 +13,31 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.ui.enabled": "false",
 }
 
 
+def scaled_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings that keep tasks near ``partition_bytes`` for an input of
+    ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (at least two waves of the cores), and adaptive execution coalesces
+    them where a stage turns out smaller, so each reducer's share fits in
+    memory and spills seldom.  Skewed partitions above five times the
+    median and above ``4 * partition_bytes`` are split.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    }
+
+
 def build_session(app_name: str = "tarn", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with UTC time and adaptive execution on."""
