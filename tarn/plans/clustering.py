@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarn.operators import clustering as ops
-from tarn.sources.sinks import write_delimited
 from tarn.sources.tables import read_table
 
 

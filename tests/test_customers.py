@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators import customers as ops
 from tarn.plans import customers as plans
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql
 
 ORACLES = [
     (plans.customers_in_age_range, plans.CUSTOMERS_IN_AGE_RANGE_SQL),

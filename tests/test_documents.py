@@ -3,7 +3,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tarn.operators import documents as ops
 from tarn.operators import messages as msg

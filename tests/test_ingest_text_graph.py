@@ -1,11 +1,10 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tarn.operators import graph as graph_ops
 from tarn.operators import text as text_ops
 from tarn.plans import graph, ingest, text
 from tarn.sources import lines as L
-from tests.compare import assert_matches_sql, assert_same_rows, duck_rows
+from tests.compare import assert_matches_sql, duck_rows
 
 ORACLES = [
     (ingest.ingest_customer_lines, ingest.INGEST_CUSTOMER_LINES_SQL),
