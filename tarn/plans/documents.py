@@ -126,6 +126,11 @@ def pull_awards_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 PULL_AWARDS_OF_YEAR_SQL = _pull_sql("bios")
 
 
+def pull_awards_of_year_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the collection without 2011 awards as a new version."""
+    write_parquet(pull_awards_of_year(spark, data_dir), out_dir)
+
+
 def bio_collection_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update script in order: push, set comments, pull 2011 awards."""
     docs = ops.push_contrib(_bios(spark, data_dir), *PERSON, NEW_CONTRIB)
@@ -325,3 +330,11 @@ BIO_JSONL_ROUNDTRIP_SQL = f"SELECT {_COLS} FROM bios"
 def publish_bios(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, value``: each document as one keyless UTF-8 JSON message."""
     return json_docs.document_messages(_bios(spark, data_dir))
+
+
+def publish_bios_job(spark: SparkSession, data_dir: str, fmt: str = "text",
+                     path: str | None = None, options: dict[str, str] | None = None) -> None:
+    """Send every biography as one keyless message: to a Kafka topic
+    (``fmt="kafka"``, broker and topic in ``options``) or, where no broker
+    exists, as lines of text files under ``path``."""
+    json_docs.publish_records(publish_bios(spark, data_dir), fmt, path, options)
