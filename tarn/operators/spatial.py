@@ -226,9 +226,23 @@ def position_neighbor_counts(positions: DataFrame, r: int) -> DataFrame:
             .select("x", "y", "weight", (F.col("within") - 1).alias("neighbors")))
 
 
-def radius_neighbor_counts(points: DataFrame, r: int = 25) -> DataFrame:
-    """One row per point row: ``x, y, neighbors`` within distance ``r``."""
-    counted = position_neighbor_counts(weighted_positions(points), r)
+COVER_RADIUS = 1000
+
+
+def radius_neighbor_counts(points: DataFrame, r: int = 25, method: str = "auto") -> DataFrame:
+    """One row per point row: ``x, y, neighbors`` within distance ``r``.
+
+    ``method="cells"`` joins each position with the 3 x 3 cells of side
+    ``r`` around it; ``"cover"`` counts whole cells inside the circle by
+    their totals.  ``"auto"`` takes the cover method from radius
+    ``COVER_RADIUS`` on, where a circle holds so many positions that
+    point-by-point checks over its whole area would dominate.
+    """
+    positions = weighted_positions(points)
+    if method == "cover" or (method == "auto" and r >= COVER_RADIUS):
+        counted = position_neighbor_counts_by_cover(positions, r)
+    else:
+        counted = position_neighbor_counts(positions, r)
     return expand_by_weight(counted.select("x", "y", "neighbors", "weight"))
 
 
@@ -243,23 +257,16 @@ def _cell_side_within(r: int) -> int:
     return max(s, 1)
 
 
-def outlier_positions(positions: DataFrame, r: int, k: int) -> DataFrame:
-    """Weighted positions whose rows have fewer than ``k`` other rows within
-    distance ``r``.
+def _within_counts(probes: DataFrame, keyed: DataFrame, cell_counts: DataFrame,
+                   r: int, side: int) -> DataFrame:
+    """``x, y, within`` for the positions in ``probes`` (which carry their
+    cell ``cx, cy``): the number of point rows of ``keyed`` within ``r``,
+    the probing position's own rows included.
 
-    Cells are chosen so that all points of a cell are within ``r`` of each
-    other; a cell holding more than ``k`` rows has no outlier and is never
-    probed point by point.  A sparse cell's positions probe the cells that
-    can hold neighbours: cells entirely within ``r`` add their count, only
-    cells cut by the circle are checked point by point.
+    Each probe visits the cells that can hold a neighbour.  A cell entirely
+    within ``r`` of the probe adds its row count; only cells cut by the
+    circle are checked point by point.
     """
-    if r <= 0:
-        return positions.where(F.col("weight") - 1 < k)
-    side = _cell_side_within(r)
-    keyed = positions.select("x", "y", "weight", *_cell_keys(side))
-    cell_counts = keyed.groupBy("cx", "cy").agg(F.sum("weight").alias("cell_rows"))
-    sparse = (keyed.join(cell_counts.where(F.col("cell_rows") <= k), ["cx", "cy"])
-              .select("x", "y", "weight", "cx", "cy"))
     reach = -(-r // side)
     rr = int(r) * int(r)
     offsets = []
@@ -269,17 +276,17 @@ def outlier_positions(positions: DataFrame, r: int, k: int) -> DataFrame:
             gy = 0 if dy == 0 else (abs(dy) - 1) * side + 1
             if gx * gx + gy * gy <= rr:
                 offsets.append(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")))
-    probes = (sparse.select("x", "y", "cx", "cy", F.explode(F.array(*offsets)).alias("o"))
+    visits = (probes.select("x", "y", "cx", "cy", F.explode(F.array(*offsets)).alias("o"))
               .select("x", "y", (F.col("cx") + F.col("o.dx")).alias("px"),
                       (F.col("cy") + F.col("o.dy")).alias("py")))
-    # Farthest and nearest point of the probed cell's box from (x, y).
+    # Farthest and nearest point of the visited cell's box from (x, y).
     lo_x, lo_y = F.col("px") * side, F.col("py") * side
     hi_x, hi_y = lo_x + (side - 1), lo_y + (side - 1)
     far_x = F.greatest(F.abs(F.col("x") - lo_x), F.abs(F.col("x") - hi_x))
     far_y = F.greatest(F.abs(F.col("y") - lo_y), F.abs(F.col("y") - hi_y))
     near_x = F.greatest(lo_x - F.col("x"), F.col("x") - hi_x, F.lit(0))
     near_y = F.greatest(lo_y - F.col("y"), F.col("y") - hi_y, F.lit(0))
-    classified = probes.select(
+    classified = visits.select(
         "x", "y", "px", "py",
         F.when(far_x * far_x + far_y * far_y <= rr, "full")
          .when(near_x * near_x + near_y * near_y > rr, "none")
@@ -294,7 +301,47 @@ def outlier_positions(positions: DataFrame, r: int, k: int) -> DataFrame:
              + (F.col("y") - F.col("oy")) * (F.col("y") - F.col("oy"))) <= F.lit(rr)
     partial = (classified.where(F.col("cover") == "partial").join(others, ["px", "py"])
                .where(close).select("x", "y", F.col("ow").alias("n")))
-    within = full.unionByName(partial).groupBy("x", "y").agg(F.sum("n").alias("within"))
+    return full.unionByName(partial).groupBy("x", "y").agg(F.sum("n").alias("within"))
+
+
+def _keyed_cells(positions: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
+    keyed = positions.select("x", "y", "weight", *_cell_keys(side))
+    cell_counts = keyed.groupBy("cx", "cy").agg(F.sum("weight").alias("cell_rows"))
+    return keyed, cell_counts
+
+
+def position_neighbor_counts_by_cover(positions: DataFrame, r: int) -> DataFrame:
+    """As :func:`position_neighbor_counts`, with cells whose points are all
+    within ``r`` of each other: whole cells inside the circle count by their
+    row count, so the work per position follows the circle's boundary, not
+    its area.  The better choice when a circle of radius ``r`` holds many
+    distinct positions."""
+    if r <= 0:
+        return positions.select("x", "y", "weight", (F.col("weight") - 1).alias("neighbors"))
+    side = _cell_side_within(r)
+    keyed, cell_counts = _keyed_cells(positions, side)
+    within = _within_counts(keyed, keyed, cell_counts, r, side)
+    return (positions.join(within, ["x", "y"])
+            .select("x", "y", "weight", (F.col("within") - 1).alias("neighbors")))
+
+
+def outlier_positions(positions: DataFrame, r: int, k: int) -> DataFrame:
+    """Weighted positions whose rows have fewer than ``k`` other rows within
+    distance ``r``.
+
+    Cells are chosen so that all points of a cell are within ``r`` of each
+    other; a cell holding more than ``k`` rows has no outlier and is never
+    probed point by point.  Only positions of sparse cells probe their
+    surroundings (whole cells inside the circle by count, cells cut by it
+    point by point).
+    """
+    if r <= 0:
+        return positions.where(F.col("weight") - 1 < k)
+    side = _cell_side_within(r)
+    keyed, cell_counts = _keyed_cells(positions, side)
+    sparse = (keyed.join(cell_counts.where(F.col("cell_rows") <= k), ["cx", "cy"])
+              .select("x", "y", "weight", "cx", "cy"))
+    within = _within_counts(sparse, keyed, cell_counts, r, side)
     return (sparse.select("x", "y", "weight").join(within, ["x", "y"], "left")
             .where(F.coalesce(F.col("within"), F.lit(0)) - 1 < k)
             .select("x", "y", "weight"))
