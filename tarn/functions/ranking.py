@@ -21,9 +21,13 @@ def row_number_within(df: DataFrame, group: str, order: Sequence[str], out: str
     """
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [group, *order]
+    # Partition ids and positions must be computed exactly once: both uses
+    # below read the same materialised rows (adaptive execution could group
+    # partitions differently in two evaluations).
     local = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
              .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_pos", F.monotonically_increasing_id()))
+             .withColumn("_pos", F.monotonically_increasing_id())
+             .checkpoint(eager=True))
     spans = (local.groupBy("_pid", group)
              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

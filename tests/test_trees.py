@@ -69,15 +69,16 @@ def _brute_bfs(rows):
     return out
 
 
-def test_descendants_breadth_first(spark, sf001):
+def test_descendants_breadth_first(spark, sf001, odd):
     rows = [("Books", ["Programming"]), ("Programming", ["Languages", "Databases"]),
             ("Databases", ["MongoDB", "dbm", "MongoDB"]), ("Languages", []), ("MongoDB", None),
             ("dbm", ["Languages", "ghost", "Books2"]), ("Books2", ["x"]), ("R2", ["dbm", "y"])]
     df = spark.createDataFrame(rows, "id string, children array<string>")
     assert_same_rows(ops.tree_descendants(df).collect(), _brute_bfs(rows))
-    real = spark.read.parquet(sf001 + "/category_children.parquet")
-    brute = _brute_bfs([(r.id, r.children) for r in real.collect()])
-    assert_same_rows(trees.tree_descendants(spark, sf001).collect(), brute)
+    for folder in (sf001, odd):
+        real = spark.read.parquet(folder + "/category_children.parquet")
+        brute = _brute_bfs([(r.id, r.children) for r in real.collect()])
+        assert_same_rows(trees.tree_descendants(spark, folder).collect(), brute)
 
 
 def test_depth_guard(parents):
