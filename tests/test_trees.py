@@ -23,10 +23,10 @@ def test_matches_sql(spark, query, sql, folder, request):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
-# A small forest: Books -> Programming -> {Databases -> {MongoDB, dbm}, Languages},
+# A small forest: Arts -> Crafts -> {Weaving -> {Silk, wool}, Pottery},
 # a lone root, a two-node cycle with a tail, and a dangling parent.
-PARENTS = [("Books", None), ("Programming", "Books"), ("Databases", "Programming"),
-           ("Languages", "Programming"), ("MongoDB", "Databases"), ("dbm", "Databases"),
+PARENTS = [("Arts", None), ("Crafts", "Arts"), ("Weaving", "Crafts"),
+           ("Pottery", "Crafts"), ("Silk", "Weaving"), ("wool", "Weaving"),
            ("Lone", None), ("c1", "c2"), ("c2", "c1"), ("tail", "c1"), ("self", "self"),
            ("orphan", "missing"), ("under", "orphan")]
 
@@ -38,17 +38,17 @@ def parents(spark):
 
 def test_ancestors_and_heights(parents):
     anc = {(r.start, r.name): r.level for r in ops.tree_ancestors(parents).collect()}
-    assert anc[("MongoDB", "Databases")] == 1 and anc[("MongoDB", "Books")] == 3
+    assert anc[("Silk", "Weaving")] == 1 and anc[("Silk", "Arts")] == 3
     assert anc[("c1", "c2")] == 1 and ("c1", "c1") not in anc
     assert anc[("tail", "c1")] == 1 and anc[("tail", "c2")] == 2
     assert not any(s == "self" for s, _ in anc) and ("under", "orphan") in anc
     heights = {r.root: r.height for r in ops.tree_height(parents).collect()}
-    assert heights == {"Books": 4, "Lone": 1}
+    assert heights == {"Arts": 4, "Lone": 1}
     kinds = {r.id: r.kind for r in ops.tree_integrity_report(parents).collect()}
     assert kinds == {"c1": "cycle", "c2": "cycle", "self": "cycle", "tail": "detached",
                      "orphan": "dangling", "under": "detached"}
     sizes = {r.id: r.descendants for r in ops.subtree_sizes(parents).collect()}
-    assert sizes["Books"] == 5 and sizes["c1"] == 2 and sizes["dbm"] == 0
+    assert sizes["Arts"] == 5 and sizes["c1"] == 2 and sizes["wool"] == 0
 
 
 def _brute_bfs(rows):
@@ -70,9 +70,9 @@ def _brute_bfs(rows):
 
 
 def test_descendants_breadth_first(spark, sf001, odd):
-    rows = [("Books", ["Programming"]), ("Programming", ["Languages", "Databases"]),
-            ("Databases", ["MongoDB", "dbm", "MongoDB"]), ("Languages", []), ("MongoDB", None),
-            ("dbm", ["Languages", "ghost", "Books2"]), ("Books2", ["x"]), ("R2", ["dbm", "y"])]
+    rows = [("Arts", ["Crafts"]), ("Crafts", ["Pottery", "Weaving"]),
+            ("Weaving", ["Silk", "wool", "Silk"]), ("Pottery", []), ("Silk", None),
+            ("wool", ["Pottery", "ghost", "Arts2"]), ("Arts2", ["x"]), ("R2", ["wool", "y"])]
     df = spark.createDataFrame(rows, "id string, children array<string>")
     assert_same_rows(ops.tree_descendants(df).collect(), _brute_bfs(rows))
     for folder in (sf001, odd):
