@@ -50,18 +50,18 @@ def _award(a, by, year):
 def docs(spark):
     t = dt.datetime
     rows = [
-        (_id(1), (None, "Ann", "Lee"), "Dr", t(1950, 1, 1), None, ["C++", "C++"],
-         [_award("A", "ACM", "2011"), _award("B", " ACM", " 2011 "), _award("C", None, "unknown")], None),
+        (_id(1), (None, "Ann", "Lee"), "Dr", t(1950, 1, 1), None, ["Knots", "Knots"],
+         [_award("A", "Guild", "2011"), _award("B", " Guild", " 2011 "), _award("C", None, "unknown")], None),
         (_id(2), ("al", "Ann", "Lee"), None, None, t(2000, 6, 1), None, [], None),
-        (_id(3), (None, "Ann", "Lee"), None, t(1960, 5, 5), None, ["C++"], None, ["old"]),
+        (_id(3), (None, "Ann", "Lee"), None, t(1960, 5, 5), None, ["Knots"], None, ["old"]),
         (_id(oid="00000000000000000000000a"), (None, "Bo", "Kim"), None, None, None, [],
-         [_award("A", "ACM", "2001"), _award("A", "IEEE", "2001")], None),
+         [_award("A", "Guild", "2001"), _award("A", "League", "2001")], None),
     ]
     return spark.createDataFrame(rows, ops.BIO_SCHEMA)
 
 
 def test_missing_and_empty_arrays_differ(docs):
-    ids = {r.id.num for r in ops.few_awards_or_contrib(docs, 3, "C++").collect()}
+    ids = {r.id.num for r in ops.few_awards_or_contrib(docs, 3, "Knots").collect()}
     assert ids == {1, 2, 3, None}
     ids = {r.id.num for r in ops.few_awards_or_contrib(docs, 2, "none").collect()}
     assert ids == {2}
@@ -71,10 +71,10 @@ def test_missing_and_empty_arrays_differ(docs):
 
 
 def test_updates_touch_lowest_matching_id(docs):
-    pushed = {r.id.num: r.contribs for r in ops.push_contrib(docs, "Ann", "Lee", "C++").collect()}
-    assert pushed[1] == ["C++", "C++", "C++"] and pushed[3] == ["C++"] and pushed[2] is None
+    pushed = {r.id.num: r.contribs for r in ops.push_contrib(docs, "Ann", "Lee", "Knots").collect()}
+    assert pushed[1] == ["Knots", "Knots", "Knots"] and pushed[3] == ["Knots"] and pushed[2] is None
     none = {r.id.num: r.contribs for r in ops.push_contrib(docs, "No", "One", "x").collect()}
-    assert none[1] == ["C++", "C++"]
+    assert none[1] == ["Knots", "Knots"]
     set_ = {r.id.num: r.comments for r in ops.set_comments(docs, "Ann", "Lee", ["x"]).collect()}
     assert set_[1] == ["x"] and set_[3] == ["old"]
 
@@ -82,7 +82,7 @@ def test_updates_touch_lowest_matching_id(docs):
 def test_shared_contributions_and_winners(docs):
     got = {r.contrib: [(p.first, p.last, p.aka) for p in r.people]
            for r in ops.shared_contributions(docs, "Ann", "Lee").collect()}
-    assert got == {"C++": [("Ann", "Lee", None)] * 3}
+    assert got == {"Knots": [("Ann", "Lee", None)] * 3}
     winners = [tuple(r) for r in ops.multi_award_winners(docs, 2001, 2).collect()]
     assert winners == [("Bo", "Kim", 2)]
     extremes = ops.id_extremes(docs).first()
