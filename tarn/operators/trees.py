@@ -77,10 +77,20 @@ def walk_up(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
             .select("start", "path", "last", reason.alias("reason")))
 
 
-def tree_ancestors(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
-    """Every category's ancestors with their distance."""
-    return (walk_up(parents, max_depth)
-            .select("start", F.posexplode("path").alias("pos", "name"))
+def _only(df: DataFrame, column: str, keep: DataFrame | None) -> DataFrame:
+    """Rows whose ``column`` is among the single column of ``keep``."""
+    if keep is None:
+        return df
+    ids = keep.select(keep.columns[0]).withColumnRenamed(keep.columns[0], column).distinct()
+    return df.join(ids, column, "left_semi")
+
+
+def tree_ancestors(parents: DataFrame, max_depth: int = 10_000,
+                   starts: DataFrame | None = None) -> DataFrame:
+    """Every category's ancestors with their distance (only for the ids in
+    ``starts`` when given)."""
+    walks = _only(walk_up(parents, max_depth), "start", starts)
+    return (walks.select("start", F.posexplode("path").alias("pos", "name"))
             .select("start", "name", (F.col("pos") + 1).cast("int").alias("level")))
 
 
@@ -106,12 +116,15 @@ def tree_integrity_report(parents: DataFrame, max_depth: int = 10_000) -> DataFr
             .where(F.col("kind").isNotNull()))
 
 
-def tree_height(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
-    """Height in nodes of the tree below every root (null parent): one plus
-    the longest ancestor path among the nodes whose walk ends at it."""
+def tree_height(parents: DataFrame, max_depth: int = 10_000,
+                roots: DataFrame | None = None) -> DataFrame:
+    """Height in nodes of the tree below every root (null parent), or below
+    the roots given: one plus the longest ancestor path among the nodes
+    whose walk ends at it."""
     walks = walk_up(parents, max_depth).where(F.col("reason") == "root")
-    return (walks.groupBy(F.col("last").alias("root"))
-            .agg((F.max(F.size("path")) + 1).cast("int").alias("height")))
+    heights = (walks.groupBy(F.col("last").alias("root"))
+               .agg((F.max(F.size("path")) + 1).cast("int").alias("height")))
+    return _only(heights, "root", roots)
 
 
 def parent_to_child_links(parents: DataFrame) -> DataFrame:
@@ -134,13 +147,16 @@ def _union_all(frames: list[DataFrame], empty_ddl: str, like: DataFrame) -> Data
     return out
 
 
-def tree_parent(children: DataFrame) -> DataFrame:
-    """``node, parent`` for every id listed in some children array."""
-    return (children.select(F.explode("children").alias("node"), F.col("id").alias("parent"))
-            .where(F.col("node").isNotNull()).distinct())
+def tree_parent(children: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """``node, parent`` for every id listed in some children array (only for
+    the ids in ``nodes`` when given)."""
+    listed = (children.select(F.explode("children").alias("node"), F.col("id").alias("parent"))
+              .where(F.col("node").isNotNull()))
+    return _only(listed, "node", nodes).distinct()
 
 
-def tree_descendants(children: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def tree_descendants(children: DataFrame, max_depth: int = 10_000,
+                     roots: DataFrame | None = None) -> DataFrame:
     """Breadth-first descendants of every root (an id listed in no children
     array): ``root, id, level, seq``.
 
@@ -157,8 +173,8 @@ def tree_descendants(children: DataFrame, max_depth: int = 10_000) -> DataFrame:
     rows = children.select("id", "children").persist(StorageLevel.MEMORY_AND_DISK)
     listed = rows.select(F.explode("children").alias("id")).where(F.col("id").isNotNull())
     repeats = not listed.groupBy("id").count().where(F.col("count") > 1).isEmpty()
-    roots = rows.select("id").join(listed.distinct(), "id", "left_anti")
-    frontier = roots.select(F.col("id").alias("root"), "id", F.lit(0).alias("level"),
+    starts = _only(rows.select("id").join(listed.distinct(), "id", "left_anti"), "id", roots)
+    frontier = starts.select(F.col("id").alias("root"), "id", F.lit(0).alias("level"),
                             F.array().cast("array<int>").alias("key"))
     seen = frontier.select("root", "id")
     levels = []

@@ -93,3 +93,16 @@ def test_row_numbers_split_large_groups(spark):
     got = row_number_within(df, "g", ["a", "b"], "seq", partitions=7).collect()
     assert sorted((r.g, r.a, r.seq) for r in got) == sorted(
         [("big", i, i + 1) for i in range(3000)] + [("small", i, i + 1) for i in range(5)])
+
+
+def test_subsets_of_starts_and_roots(spark, parents):
+    starts = spark.createDataFrame([("Silk",), ("c1",)], "id string")
+    got = {(r.start, r.name) for r in ops.tree_ancestors(parents, starts=starts).collect()}
+    assert got == {("Silk", "Weaving"), ("Silk", "Crafts"), ("Silk", "Arts"), ("c1", "c2")}
+    roots = spark.createDataFrame([("Lone",)], "id string")
+    assert [tuple(r) for r in ops.tree_height(parents, roots=roots).collect()] == [("Lone", 1)]
+    kids = spark.createDataFrame([("a", ["b", "c"]), ("d", ["b"])], "id string, children array<string>")
+    nodes = spark.createDataFrame([("b",)], "id string")
+    assert sorted(tuple(r) for r in ops.tree_parent(kids, nodes).collect()) == [("b", "a"), ("b", "d")]
+    only_a = spark.createDataFrame([("a",)], "id string")
+    assert {r.root for r in ops.tree_descendants(kids, roots=only_a).collect()} == {"a"}
