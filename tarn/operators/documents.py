@@ -219,6 +219,43 @@ def push_contrib(docs: DataFrame, first: str, last: str, contrib: str) -> DataFr
     return push_to_array(docs, name_is(first, last), "contribs", contrib)
 
 
+def update_ones(docs: DataFrame, updates: Sequence[tuple[Column, str, object]]) -> DataFrame:
+    """Apply several update-one steps in one pass.
+
+    ``updates`` holds ``(match, column, change)`` where ``change`` maps the
+    column's current value to its new one; each step touches the lowest-id
+    document matching its ``match``.  The matches must not read columns the
+    steps change, so all targets can be found at once: one aggregation
+    finds every step's target id, the (at most one per step) targets are
+    broadcast, and one scan applies the changes in order.
+    """
+    if not updates:
+        return docs
+    mins = docs.agg(*[F.min(F.when(m, F.col("id"))).alias(f"_t{i}")
+                      for i, (m, _, _) in enumerate(updates)])
+    targets = (mins.select(F.explode(F.array(*[
+                   F.struct(F.col(f"_t{i}").alias("_tid"), F.lit(i).alias("_step"))
+                   for i in range(len(updates))])).alias("t"))
+               .select("t._tid", "t._step").where(F.col("_tid").isNotNull())
+               .groupBy("_tid").agg(F.collect_set("_step").alias("_steps")))
+    out = docs.join(F.broadcast(targets), docs["id"] == targets["_tid"], "left")
+    for i, (_, column, change) in enumerate(updates):
+        hit = F.coalesce(F.array_contains("_steps", F.lit(i)), F.lit(False))
+        out = out.withColumn(column, F.when(hit, change(F.col(column))).otherwise(F.col(column)))
+    return out.select(*docs.columns)
+
+
+def appended(value, element_type: str = "string"):
+    """A change for :func:`update_ones`: append ``value`` to an array, a
+    missing array becoming a one-element array."""
+    return lambda c: F.array_append(F.coalesce(c, F.array().cast(f"array<{element_type}>")), F.lit(value))
+
+
+def replaced(value: Column):
+    """A change for :func:`update_ones`: replace the value."""
+    return lambda c: value
+
+
 def pull_awards_of_year(docs: DataFrame, year: int = 2011) -> DataFrame:
     """Remove awards of ``year`` (number or text) from every document; a
     missing array stays missing, an emptied one stays empty."""

@@ -5,6 +5,7 @@ collection's own exercises."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarn.operators import documents as ops
 from tarn.operators import messages as msg
@@ -132,9 +133,17 @@ def pull_awards_of_year_job(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def bio_collection_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The update script in order: push, set comments, pull 2011 awards."""
-    docs = ops.push_contrib(_bios(spark, data_dir), *PERSON, NEW_CONTRIB)
-    docs = ops.set_comments(docs, *COMMENTED, COMMENTS)
+    """The update script in order: push, set comments, pull 2011 awards.
+
+    The push and the comment both pick their document by name, which
+    neither changes, so their targets are found in one aggregation and both
+    changes are applied in one scan before the pull.
+    """
+    comments = F.array(*[F.lit(c) for c in COMMENTS]).cast("array<string>")
+    docs = ops.update_ones(_bios(spark, data_dir), [
+        (ops.name_is(*PERSON), "contribs", ops.appended(NEW_CONTRIB)),
+        (ops.name_is(*COMMENTED), "comments", ops.replaced(comments)),
+    ])
     return ops.pull_awards_of_year(docs, PULL_YEAR)
 
 

@@ -3,6 +3,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarn.operators import documents as ops
 from tarn.operators import messages as msg
@@ -153,3 +154,17 @@ def test_published_messages_parse_back(spark, sf001):
         if src.birth is not None:
             got = dt.datetime.fromisoformat(doc["birth"].replace("Z", "+00:00"))
             assert got.replace(tzinfo=None) == src.birth
+
+
+def test_update_ones_equals_steps_in_order(docs):
+    value = F.array(F.lit("note")).cast("array<string>")
+    one_pass = ops.update_ones(docs, [
+        (ops.name_is("Ann", "Lee"), "contribs", ops.appended("x")),
+        (ops.name_is("Ann", "Lee"), "comments", ops.replaced(value)),
+        (ops.name_is("Bo", "Kim"), "contribs", ops.appended("y")),
+        (ops.name_is("No", "One"), "contribs", ops.appended("z")),
+    ])
+    steps = ops.push_contrib(docs, "Ann", "Lee", "x")
+    steps = ops.set_comments(steps, "Ann", "Lee", ["note"])
+    steps = ops.push_contrib(steps, "Bo", "Kim", "y")
+    assert_same_rows(one_pass.collect(), steps.collect())
