@@ -4,21 +4,21 @@ import tempfile
 
 import pytest
 
-from tarn.session import build_session
+from tarn.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tarn-tests-")
     session = build_session(
         "tarn-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8",
-              "spark.default.parallelism": "8",
-              "spark.checkpoint.dir": scratch + "/checkpoints"})
+              "spark.default.parallelism": "8"})
     session.sparkContext.setLogLevel("ERROR")
+    # Uses spark.checkpoint.dir when the environment sets it; otherwise
+    # checkpoint_root gives this local session a fresh temporary folder.
+    checkpoint_root(session)
     yield session
     session.stop()
-    shutil.rmtree(scratch, ignore_errors=True)
 
 
 @pytest.fixture
