@@ -34,3 +34,12 @@ def generate_rectangles(spark: SparkSession, n: int, extent: int = 10000, max_h:
     return ids.select((F.col("id") + 1).alias("rect_id"), _uniform(seed, 3, 1, extent).alias("x"),
                       _uniform(seed, 4, 1, extent).alias("y"), _uniform(seed, 5, 1, max_h).alias("h"),
                       _uniform(seed, 6, 1, max_w).alias("w"))
+
+
+def generate_centroids(spark: SparkSession, k: int = 30, extent: int = 10000,
+                       seed: int = 1) -> DataFrame:
+    """``k`` start centroids ``centroid_id, x, y`` (ids 1..k) at integral
+    positions uniform on ``1 .. extent``, as k-means seeds."""
+    return spark.range(0, k).select((F.col("id") + 1).alias("centroid_id"),
+                                   _uniform(seed, 1, 1, extent).cast("double").alias("x"),
+                                   _uniform(seed, 2, 1, extent).cast("double").alias("y"))

@@ -47,3 +47,22 @@ def test_find_by_key_needs_whole_value(spark):
     got = docs_ops.find_by_key(df, "name", {"first": "A", "last": "B"}).collect()
     assert [r.id.num for r in got] == [1]
     assert docs_ops.doc_with_extreme_id(df, largest=False).first().id.num == 1
+
+
+def test_generated_centroids_seed_kmeans(spark):
+    from tarn.operators import clustering
+    seeds = generators.generate_centroids(spark, 5, extent=100, seed=4)
+    rows = seeds.collect()
+    assert [r.centroid_id for r in sorted(rows)] == [1, 2, 3, 4, 5]
+    assert all(float(r.x).is_integer() and 1 <= r.x <= 100 for r in rows)
+    points = generators.generate_points(spark, 300, extent=100, seed=5)
+    assert clustering.kmeans(points, seeds, 3).count() <= 15
+
+
+def test_scaled_settings_follow_input_size():
+    from tarn.session import scaled_conf
+    small = scaled_conf(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scaled_conf(100 << 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 << 20)
