@@ -78,3 +78,17 @@ def test_converged_seeds_stop_after_one_round(spark):
     assert len(rounds) == 2 and not any(r.moved for r in rounds)
     costs = ops.kmeans_cost(pdf, sdf, 6).collect()
     assert [(r.iteration, r.cost, r.clusters) for r in costs] == [(0, 4.0, 2), (1, 4.0, 2)]
+
+
+def test_tolerance_stops_early(spark):
+    rng = random.Random(11)
+    points = [(rng.randint(1, 500), rng.randint(1, 500)) for _ in range(300)]
+    pdf = spark.createDataFrame(points, "x long, y long")
+    sdf = spark.createDataFrame([(1, 1.0, 1.0), (2, 500.0, 500.0), (3, 250.0, 1.0)],
+                                "centroid_id long, x double, y double")
+    exact = ops.kmeans(pdf, sdf, 40).collect()
+    loose = ops.kmeans(pdf, sdf, 40, tol=50.0).collect()
+    last = max(r.iteration for r in loose)
+    assert last <= max(r.iteration for r in exact)
+    assert not any(r.moved for r in loose if r.iteration == last)
+    assert all(r.moved for r in loose if r.iteration == 1)
