@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.llm import text_quality
-from tarn.sources.tables import table
+from tarn.sources.tables import read_table
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the line-first quality rules for every document."""
-    judged = text_quality.clean_lines(table(spark, data_dir, "documents"))
+    judged = text_quality.clean_lines(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *[f"quality.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")])
