@@ -7,11 +7,61 @@ enough to compare and store; the operators themselves return texts and files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
 
-from tarn.llm import text_quality
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarn.llm import mixing, packing, secret_scan, text_quality, token_files
+from tarn.llm.words import vocabulary_path
+from tarn.session import scratch_path
 from tarn.sources.tables import read_table
 
+VOCABULARY = "word_bpe_49k.json"
+
+
+def source_weight(*weights: float) -> Column:
+    """Weights dealt to the sources in turn, by their rank."""
+    return F.get(F.array(*map(F.lit, weights)), (F.col("source_rank") % len(weights)).cast("int"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix with source weights 1, 2, 3 in turn takes from every document."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), source_weight(1, 2, 3))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, length and checksum of every document's ids, read back from token files."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path, vocabulary_path(VOCABULARY), end_id=2)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [token_files.ids_checksum(x.values.to_numpy()) for x in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
+                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return token_files.read_token_files(spark, path).mapInArrow(
+        digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's pieces in sequences of 4096 ids."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path(VOCABULARY), end_id=1)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, checksum and spans of the secrets in every document."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    certain = F.filter("secrets", lambda x: x["kind"].isin(*secret_scan.CERTAIN))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in secret_scan.CERTAIN],
+        F.sha2(secret_scan.spans_text(certain), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("secrets")).alias("spans"))
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the line-first quality rules for every document."""
