@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.llm.words import TextTokenizer
+from tarn.llm.words import TextTokenizer, slices
 from tarn.session import scratch_path
 
 PIECE_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint,"
@@ -174,7 +175,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = TextTokenizer(vocabulary), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in chain.from_iterable(slices(x, 1) for x in batches):
             ids, ends = tokenizer.encode(batch.column(1).to_pylist(), end_id)
             raw, rows, begin = memoryview(ids.astype("<u4").tobytes()), [], 0
             for doc, end in zip(batch.column(0).to_pylist(), ends.tolist()):

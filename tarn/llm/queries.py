@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm import mixing, packing, secret_scan, text_quality, token_files
+from tarn.llm import mixing, near_dedup, packing, repeat_removal, secret_scan, text_quality, token_files
 from tarn.llm.words import vocabulary_path
 from tarn.session import scratch_path
 from tarn.sources.tables import read_table
@@ -26,6 +26,11 @@ def source_weight(*weights: float) -> Column:
     return F.get(F.array(*map(F.lit, weights)), (F.col("source_rank") % len(weights)).cast("int"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 in turn takes from every document."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), source_weight(1, 2, 3))
@@ -63,6 +68,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         secret_scan.spans_text(F.col("secrets")).alias("spans"))
 
 
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts and checksum of every document without passages of 50 words that an earlier one has."""
+    cleaned = repeat_removal.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the line-first quality rules for every document."""
     judged = text_quality.clean_lines(read_table(spark, data_dir, "documents"))

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarn.llm.words import TextTokenizer
+from tarn.llm.words import TextTokenizer, slices
 
 #: Ids in one 64-bit word and bits for each, by selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -91,10 +93,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     key comes first; repeated keys are all written.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
         tokenizer, shard, part = TextTokenizer(vocabulary), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in chain.from_iterable(slices(x, 1) for x in batches):
             ids, ends = tokenizer.encode(batch.column(1).to_pylist(), end_id)
             sizes, keys = np.diff(ends, prepend=0), batch.column(0)
             row_of = (ends - sizes) // ROW_IDS

@@ -7,9 +7,11 @@ a word is a longest run of other characters.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from tokenizers import Tokenizer
 
@@ -22,6 +24,16 @@ MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
 
 
+def slices(batch: pa.RecordBatch, texts: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows with about ``limit`` bytes of text each, so that
+    memory follows the longest text and not the number of rows."""
+    sizes = np.cumsum([0, *pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False)])
+    cuts = np.flatnonzero(np.diff(sizes[:-1] // limit)) + 1
+    for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others."""
     x = (x ^ (x >> np.uint64(30))) * MIX_1
@@ -47,15 +59,16 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     n = len(values) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    out, done, block, size, power = np.zeros(n, np.uint64), 0, values, 1, BASE
+    out, done, block, size = np.zeros(n, np.uint64), 0, values, 1
     while True:
+        power = np.uint64(pow(int(BASE), size, 2**64))
         if width & size:
             out = out * power + block[done:done + n]
             done += size
         if done == width:
             return mix(out)
         block = block[:-size] * power + block[size:]
-        size, power = 2 * size, power * power
+        size *= 2
 
 
 class TextTokenizer:
@@ -77,10 +90,7 @@ class TextTokenizer:
         self._flat = np.empty(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
 
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self._index) + len(words) > CACHE_WORDS:
-            self._reset()
-        fresh = list(words)
+    def _learn(self, fresh: list[bytes]) -> None:
         found = self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
         self._index.update(zip(fresh, range(len(self._index), len(self._index) + len(fresh))))
         ids = [e.ids for e in found]
@@ -95,11 +105,10 @@ class TextTokenizer:
         is an empty one."""
         words = [(t or b"").split() for t in texts]
         flat = [w for ws in words for w in ws]
+        if len(self._index) > CACHE_WORDS:
+            self._reset()
         if unknown := set(flat).difference(self._index):
-            before = len(self._index)
-            self._learn(unknown)
-            if len(self._index) < before + len(unknown):  # the cache began anew
-                self._learn(set(flat).difference(self._index))
+            self._learn(list(unknown))
         at = np.fromiter(map(self._index.__getitem__, flat), np.int64, len(flat))
         starts, sizes = self._starts[at], self._starts[at + 1] - self._starts[at]
         ends = np.cumsum(sizes)
