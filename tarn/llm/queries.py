@@ -13,13 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm import mixing, near_dedup, packing, repeat_removal, secret_scan, text_quality, token_files
+from tarn.llm import (mixing, near_dedup, packing, page_text, repeat_removal, secret_scan, text_quality, token_files,
+                      url_filter, vector_search)
+from tarn.llm.url_filter import Rule
 from tarn.llm.words import vocabulary_path
 from tarn.session import scratch_path
 from tarn.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 
+#: Sections of the crawl that were reviewed by hand.
+URL_RULES = (
+    Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block"),
+)
+
 
 def source_weight(*weights: float) -> Column:
     """Weights dealt to the sources in turn, by their rank."""
@@ -52,6 +60,31 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
         digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by rule, else by a classifier that learned from the ruled URLs."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    host, path = page_text.host_and_path(F.col("url"))
+    parts = pages.select("url", host.alias("host"), path.alias("path"))
+    ruled = parts.withColumn("fit", url_filter.matching_rule(F.col("host"), F.col("path"), URL_RULES)).where("fit is not null")
+    weights = url_filter.train_url_filter(ruled.select("url", (F.col("fit.verdict") == "block").alias("blocked")))
+    return url_filter.filter_urls(pages, URL_RULES, weights)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by inner product of scaled whole components, of every 50th vector."""
+    x = F.col("embedding")
+    finite = ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    scaled = F.when(finite, F.transform(x, lambda v: F.floor(256 * v.cast("double"))))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", scaled.alias("embedding"))
+    return vector_search.top_k_search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's pieces in sequences of 4096 ids."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path(VOCABULARY), end_id=1)
