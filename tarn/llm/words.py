@@ -16,7 +16,9 @@ import xxhash
 from tokenizers import Tokenizer
 
 #: Entries after which a word cache starts again; bounds its memory.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 500_000
+#: Stands between words that are encoded together; a word of its own.
+SEPARATOR = b"\x01"
 
 #: Odd 64-bit multipliers of the rolling hash and of the final mixing.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -82,22 +84,30 @@ class TextTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        [self._stop] = self._tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
         self._reset()
 
     def _reset(self) -> None:
         self._index: dict[bytes, int] = {}
-        self._ids: list[np.ndarray] = []
         self._flat = np.empty(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
 
     def _learn(self, fresh: list[bytes]) -> None:
-        found = self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
-        self._index.update(zip(fresh, range(len(self._index), len(self._index) + len(fresh))))
-        ids = [e.ids for e in found]
-        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(ends[-1]))
+        """Encode new words many at a time, with a separator between them
+        whose single id tells where each word's ids end."""
+        odd = [w for w in fresh if SEPARATOR in w]
+        fresh = [w for w in fresh if SEPARATOR not in w] if odd else fresh
+        between = (b" " + SEPARATOR + b" ").decode()
+        lines = [between.join([w.decode("utf-8", "replace") for w in fresh[i:i + 64]] + [""]) for i in range(0, len(fresh), 64)]
+        parts = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        found = np.concatenate([np.empty(0, np.uint32), *parts])
+        stops = np.flatnonzero(found == self._stop)
+        ends = stops - np.arange(len(stops))
+        alone = [np.array(self._tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32) for w in odd]
+        ends = np.append(ends, (len(found) - len(stops)) + np.cumsum([len(x) for x in alone], dtype=np.int64))
+        self._index.update(zip(fresh + odd, range(len(self._index), len(self._index) + len(ends))))
         self._starts = np.concatenate([self._starts, self._starts[-1] + ends])
-        self._flat = np.concatenate([self._flat, flat])
+        self._flat = np.concatenate([self._flat, found[found != self._stop], *alone])
 
     def encode(self, texts: Sequence[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text followed by
