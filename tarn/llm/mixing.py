@@ -101,19 +101,28 @@ def whole_copies(counts: DataFrame, cap: int) -> DataFrame:
 
     From the largest size down, the words that rounding leaves over or short
     pass to the next smaller size, so a source ends within about half of its
-    smallest document of its target.  A source's row holds one entry for each
-    distinct size, however many documents it has.
+    smallest document of its target.  A large document is rounded down where
+    the smaller ones could not make up for rounding it up.  A source's row
+    holds one entry for each distinct size, however many documents it has.
     """
     entry = "array<struct<size:bigint,copies:bigint>>"
 
     def step(a: Column, s: Column) -> Column:
         due = a["owed"] + s["rate"] * s["n"] * s["size"]
-        copies = F.least(F.greatest(F.round(due / s["size"]), F.lit(0.0)), F.lit(cap) * s["n"]).cast("bigint")
+        near = F.least(F.greatest(F.round(due / s["size"]), F.lit(0.0)), F.lit(cap) * s["n"]).cast("bigint")
+        after = due - near * s["size"] + s["rest_due"]
+        down = (near > 0) & (after < 0) & (after + s["size"] <= cap * s["rest"])
+        copies = near - F.when(down, 1).otherwise(0)
         return let(F.struct(due.alias("due"), copies.alias("copies")), lambda x: F.struct(
             (x["due"] - x["copies"] * s["size"]).alias("owed"),
             F.array_append(a["dealt"], F.struct(s["size"].alias("size"), x["copies"].alias("copies"))).alias("dealt")))
 
-    return (counts.groupBy("source_key").agg(F.sort_array(F.collect_list(F.struct("size", "n", "rate")), False).alias("sizes"))
+    words, smaller = F.col("n") * F.col("size"), Window.partitionBy("source_key").orderBy("size").rowsBetween(
+        Window.unboundedPreceding, -1)
+    rests = counts.withColumns({"rest": F.coalesce(F.sum(words).over(smaller), F.lit(0)),
+                                "rest_due": F.coalesce(F.sum(words * F.col("rate")).over(smaller), F.lit(0.0))})
+    entries = F.collect_list(F.struct("size", "n", "rate", "rest", "rest_due"))
+    return (rests.groupBy("source_key").agg(F.sort_array(entries, False).alias("sizes"))
             .select("source_key", F.explode(F.aggregate(
                 "sizes", F.struct(F.lit(0.0).alias("owed"), F.array().cast(entry).alias("dealt")), step,
                 lambda a: a["dealt"])).alias("x"))
