@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarn.session import checkpoint_root
+
 
 def row_number_within(df: DataFrame, group: str, order: Sequence[str], out: str = "seq",
                       partitions: int | None = None) -> DataFrame:
@@ -21,6 +23,7 @@ def row_number_within(df: DataFrame, group: str, order: Sequence[str], out: str
     """
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [group, *order]
+    checkpoint_root(df.sparkSession)
     # Partition ids and positions must be computed exactly once: both uses
     # below read the same materialised rows (adaptive execution could group
     # partitions differently in two evaluations).

@@ -18,14 +18,11 @@ from pyspark.sql import functions as F
 
 from tarn.operators.spatial import valid_points, weighted_positions
 
-MAX_CENTROIDS = 10_000
-
 
 def _load_centroids(centroids: DataFrame) -> list[tuple[int, float, float]]:
-    """The start centroids as ``(centroid_id, x, y)``, bounded in number."""
-    rows = centroids.select("centroid_id", "x", "y").limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
+    """The start centroids as ``(centroid_id, x, y)``: the model itself, which
+    the driver holds whatever the number of points."""
+    rows = centroids.select("centroid_id", "x", "y").collect()
     return sorted((int(r[0]), float(r[1]), float(r[2])) for r in rows)
 
 

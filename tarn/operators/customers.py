@@ -171,26 +171,26 @@ def orphan_transactions(customers: DataFrame, tx: DataFrame) -> DataFrame:
     """Transactions whose buyer is null or not a customer id.
 
     An anti-join keeps rows without a match, and a null key never matches.
+    Repeated customers do no harm there, and without an aggregation on their
+    side adaptive execution can split a buyer with very many transactions.
     """
-    ids = customers.select(F.col("id").alias("_cid")).distinct()
+    ids = customers.select(F.col("id").alias("_cid"))
     return tx.join(ids, tx["cust_id"] == ids["_cid"], "left_anti").select(*TX_COLUMNS)
 
 
 def top_customers_by_spend(customers: DataFrame, tx: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` buyers with the largest total spend, ties to the smaller id.
 
-    The top ``k`` are chosen from the per-buyer aggregates first; only those
-    ``k`` rows meet the customer table.
+    Per-buyer sums meet the customers first, both sides keyed by id, and one
+    top-``k`` selection then takes sums and names together.
     """
     spend = (buyer_aggregates(tx)
              .select("id", _zero_if_null("total_sum", 0.0), "num_transactions"))
-    top = spend.orderBy(F.desc("total_sum"), F.asc("id")).limit(k)
-    names = (dedupe_customers(customers).select("id", "name")
-             .join(F.broadcast(top.select("id")), "id", "left_semi"))
-    ranked = top.join(names, "id", "left")
+    named = spend.join(dedupe_customers(customers).select("id", "name"), "id", "left")
+    top = named.orderBy(F.desc("total_sum"), F.asc("id")).limit(k)
     order = Window.orderBy(F.desc("total_sum"), F.asc("id"))
-    return ranked.select(F.row_number().over(order).cast("int").alias("rank"),
-                         "id", "name", "total_sum", "num_transactions")
+    return top.select(F.row_number().over(order).cast("int").alias("rank"),
+                      "id", "name", "total_sum", "num_transactions")
 
 
 def transactions_at_least(tx: DataFrame, min_total: float = 200) -> DataFrame:
@@ -243,12 +243,13 @@ def approx_total_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[2].alias("p75"), F.col("_q")[3].alias("p99")))
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int, row_key: list[Column]) -> DataFrame:
+def sample_rows(df: DataFrame, fraction: float, seed: int, key: str) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    The decision is a hash of ``seed`` and the row's ``row_key`` (for a file
-    scan: file name and row position), so the same seed and input give the
-    same rows however the input is split into partitions.
+    The draw is a hash of ``seed``, the row's ``key`` and its number among the
+    rows with that key, so the same rows give the same sample in whatever
+    files they lie, and each repeated delivery has a draw of its own.
     """
-    unit = F.pmod(F.xxhash64(F.lit(seed), *row_key), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return df.where(unit < F.lit(fraction))
+    copies = Window.partitionBy(key).orderBy(*[c for c in df.columns if c != key])
+    unit = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col("_copy")), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return df.withColumn("_copy", F.row_number().over(copies)).where(unit < F.lit(fraction)).drop("_copy")

@@ -12,6 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarn.session import checkpoint_root
+
 
 def distinct_links(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").distinct()
@@ -54,6 +56,7 @@ class _Graph:
 
     def __init__(self, edges: DataFrame):
         spark = edges.sparkSession
+        checkpoint_root(spark)
         parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         links = distinct_links(edges)
         degrees = out_degrees(links).persist(StorageLevel.MEMORY_AND_DISK)
@@ -70,6 +73,13 @@ class _Graph:
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.degrees = degrees
 
+    def finish(self, ranks: DataFrame) -> DataFrame:
+        """The ranks as stored rows that no longer need the cached links."""
+        stored = ranks.checkpoint(eager=True)
+        for cached in (self.links, self.heavy, self.degrees):
+            cached.unpersist()
+        return stored
+
     def start(self) -> DataFrame:
         """Every source node starts with rank 1.0."""
         return self.degrees.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
@@ -103,7 +113,7 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float = 0.85,
         ranks = graph.step(ranks, damping)
         if checkpoint_every and i % checkpoint_every == 0 and i < iterations:
             ranks = ranks.checkpoint(eager=True)
-    return ranks
+    return graph.finish(ranks)
 
 
 def pagerank_until_converged(edges: DataFrame, max_rounds: int = 200, tol: float = 1e-6,
@@ -135,7 +145,9 @@ def pagerank_until_converged(edges: DataFrame, max_rounds: int = 200, tol: float
         ranks = new
         if done:
             break
-    return ranks.withColumn("rounds", F.lit(rounds).cast("int"))
+    stored = graph.finish(ranks)
+    ranks.unpersist()
+    return stored.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
 def top_ranked_nodes(ranks: DataFrame, k: int = 100) -> DataFrame:

@@ -202,47 +202,12 @@ def _cell_keys(side: int) -> list[Column]:
     return [_floor_div(F.col("x"), side).alias("cx"), _floor_div(F.col("y"), side).alias("cy")]
 
 
-def position_neighbor_counts(positions: DataFrame, r: int) -> DataFrame:
-    """For weighted positions, the number of other point rows within
-    Euclidean distance ``r`` (``dx^2 + dy^2 <= r^2``) of each row there.
-
-    Positions are keyed by cells of side ``r``; each probes the 3 x 3 cells
-    around its own, so the join is an equi-join on cell keys.
-    """
-    side = max(int(r), 1)
-    keyed = positions.select("x", "y", "weight", *_cell_keys(side))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probes = (keyed.select("x", "y", F.explode(offsets).alias("o"), "cx", "cy")
-              .select("x", "y", (F.col("cx") + F.col("o.dx")).alias("cx"),
-                      (F.col("cy") + F.col("o.dy")).alias("cy")))
-    others = keyed.select(F.col("x").alias("ox"), F.col("y").alias("oy"),
-                          F.col("weight").alias("ow"), "cx", "cy")
-    near = ((F.col("x") - F.col("ox")) * (F.col("x") - F.col("ox"))
-            + (F.col("y") - F.col("oy")) * (F.col("y") - F.col("oy"))) <= F.lit(int(r) * int(r))
-    within = (probes.join(others, ["cx", "cy"]).where(near)
-              .groupBy("x", "y").agg(F.sum("ow").alias("within")))
-    return (positions.join(within, ["x", "y"])
-            .select("x", "y", "weight", (F.col("within") - 1).alias("neighbors")))
-
-
-COVER_RADIUS = 1000
-
-
-def radius_neighbor_counts(points: DataFrame, r: int = 25, method: str = "auto") -> DataFrame:
+def radius_neighbor_counts(points: DataFrame, r: int = 25) -> DataFrame:
     """One row per point row: ``x, y, neighbors`` within distance ``r``.
 
-    ``method="cells"`` joins each position with the 3 x 3 cells of side
-    ``r`` around it; ``"cover"`` counts whole cells inside the circle by
-    their totals.  ``"auto"`` takes the cover method from radius
-    ``COVER_RADIUS`` on, where a circle holds so many positions that
-    point-by-point checks over its whole area would dominate.
-    """
-    positions = weighted_positions(points)
-    if method == "cover" or (method == "auto" and r >= COVER_RADIUS):
-        counted = position_neighbor_counts_by_cover(positions, r)
-    else:
-        counted = position_neighbor_counts(positions, r)
+    Cells that lie inside the circle count as a whole, so the work follows
+    the circle's edge at every radius."""
+    counted = position_neighbor_counts_by_cover(weighted_positions(points), r)
     return expand_by_weight(counted.select("x", "y", "neighbors", "weight"))
 
 
@@ -311,11 +276,12 @@ def _keyed_cells(positions: DataFrame, side: int) -> tuple[DataFrame, DataFrame]
 
 
 def position_neighbor_counts_by_cover(positions: DataFrame, r: int) -> DataFrame:
-    """As :func:`position_neighbor_counts`, with cells whose points are all
-    within ``r`` of each other: whole cells inside the circle count by their
-    row count, so the work per position follows the circle's boundary, not
-    its area.  The better choice when a circle of radius ``r`` holds many
-    distinct positions."""
+    """For weighted positions, the number of other point rows within
+    Euclidean distance ``r`` of each row there.
+
+    Cells are chosen so that their points are all within ``r`` of each other.
+    Whole cells inside the circle count by their row count, so the work per
+    position follows the circle's boundary, not its area."""
     if r <= 0:
         return positions.select("x", "y", "weight", (F.col("weight") - 1).alias("neighbors"))
     side = _cell_side_within(r)

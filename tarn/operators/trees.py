@@ -11,15 +11,15 @@ stop before repeating a node, so cycles end them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.ranking import row_number_within
+from tarn.session import checkpoint_root
 
 
 class DepthExceeded(RuntimeError):
-    """A traversal ran more rounds than its ``max_depth``."""
+    """A traversal went deeper than the ``max_depth`` that the caller set."""
 
 
 def _navigation(parents: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def _navigation(parents: DataFrame) -> DataFrame:
             .select("id", "parent", F.col("_pid").isNotNull().alias("parent_exists")))
 
 
-def walk_up(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def walk_up(parents: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Upward walks from every category, by pointer jumping.
 
     Returns ``start, path, last, reason``: ``path`` lists the ancestors in
@@ -48,24 +48,24 @@ def walk_up(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
     Paths are kept free of repeats (``array_distinct`` keeps first
     occurrences, which is exactly the walk up to its first repeat).
     """
-    nav = _navigation(parents).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(parents.sparkSession)
+    nav = _navigation(parents).checkpoint(eager=True)
     step = F.when(F.col("parent_exists"), F.col("parent"))
     state = nav.select(F.col("id").alias("start"),
                        F.filter(F.array(step), lambda x: x.isNotNull() & (x != F.col("id"))).alias("path"),
                        step.alias("jump")).checkpoint(eager=True)
     span = 1
-    while not state.where(F.size("path") == span).isEmpty():
-        if span > max_depth:
+    while not (growing := state.where(F.size("path") == span)).isEmpty():
+        if max_depth is not None and span > max_depth:
             raise DepthExceeded(f"parent chains deeper than {max_depth}")
         other = state.select(F.col("start").alias("jump"), F.col("path").alias("more"),
                              F.col("jump").alias("next_jump"))
         grown = F.filter(F.array_distinct(F.concat("path", F.coalesce("more", F.array().cast("array<string>")))),
                          lambda x: x != F.col("start"))
-        state = (state.join(other, "jump", "left")
-                 .select("start",
-                         F.when(F.size("path") == span, grown).otherwise(F.col("path")).alias("path"),
-                         F.col("next_jump").alias("jump"))
-                 .checkpoint(eager=True))
+        # Walks that ended keep their path and stay out of the join.
+        ended = state.where(F.size("path") != span).select("start", "path", F.lit(None).cast("string").alias("jump"))
+        state = (growing.join(other, "jump", "left").select("start", grown.alias("path"), F.col("next_jump").alias("jump"))
+                 .unionByName(ended).checkpoint(eager=True))
         span *= 2
     last = F.coalesce(F.try_element_at(F.col("path"), F.lit(-1)), F.col("start"))
     ends = state.select("start", "path", last.alias("last"))
@@ -85,7 +85,7 @@ def _only(df: DataFrame, column: str, keep: DataFrame | None) -> DataFrame:
     return df.join(ids, column, "left_semi")
 
 
-def tree_ancestors(parents: DataFrame, max_depth: int = 10_000,
+def tree_ancestors(parents: DataFrame, max_depth: int | None = None,
                    starts: DataFrame | None = None) -> DataFrame:
     """Every category's ancestors with their distance (only for the ids in
     ``starts`` when given)."""
@@ -94,7 +94,7 @@ def tree_ancestors(parents: DataFrame, max_depth: int = 10_000,
             .select("start", "name", (F.col("pos") + 1).cast("int").alias("level")))
 
 
-def subtree_sizes(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def subtree_sizes(parents: DataFrame, max_depth: int | None = None) -> DataFrame:
     """For every category, the number of categories that list it as an
     ancestor."""
     below = (walk_up(parents, max_depth).select(F.explode("path").alias("id"))
@@ -103,7 +103,7 @@ def subtree_sizes(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
             .select("id", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
 
 
-def tree_integrity_report(parents: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def tree_integrity_report(parents: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Categories on a cycle, with a dangling parent, or cut off from every
     root: ``id, parent, kind``."""
     walks = walk_up(parents, max_depth)
@@ -116,7 +116,7 @@ def tree_integrity_report(parents: DataFrame, max_depth: int = 10_000) -> DataFr
             .where(F.col("kind").isNotNull()))
 
 
-def tree_height(parents: DataFrame, max_depth: int = 10_000,
+def tree_height(parents: DataFrame, max_depth: int | None = None,
                 roots: DataFrame | None = None) -> DataFrame:
     """Height in nodes of the tree below every root (null parent), or below
     the roots given: one plus the longest ancestor path among the nodes
@@ -155,7 +155,7 @@ def tree_parent(children: DataFrame, nodes: DataFrame | None = None) -> DataFram
     return _only(listed, "node", nodes).distinct()
 
 
-def tree_descendants(children: DataFrame, max_depth: int = 10_000,
+def tree_descendants(children: DataFrame, max_depth: int | None = None,
                      roots: DataFrame | None = None) -> DataFrame:
     """Breadth-first descendants of every root (an id listed in no children
     array): ``root, id, level, seq``.
@@ -170,7 +170,8 @@ def tree_descendants(children: DataFrame, max_depth: int = 10_000,
     aggregation), nothing can be reached twice and the per-level
     de-duplication is skipped.
     """
-    rows = children.select("id", "children").persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(children.sparkSession)
+    rows = children.select("id", "children").checkpoint(eager=True)
     listed = rows.select(F.explode("children").alias("id")).where(F.col("id").isNotNull())
     repeats = not listed.groupBy("id").count().where(F.col("count") > 1).isEmpty()
     starts = _only(rows.select("id").join(listed.distinct(), "id", "left_anti"), "id", roots)
@@ -193,7 +194,7 @@ def tree_descendants(children: DataFrame, max_depth: int = 10_000,
         if nxt.isEmpty():
             break
         depth += 1
-        if depth > max_depth:
+        if max_depth is not None and depth > max_depth:
             raise DepthExceeded(f"child links deeper than {max_depth}")
         levels.append(nxt)
         if repeats:

@@ -269,11 +269,7 @@ def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_transactions(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                         seed: int = 42) -> DataFrame:
-    """A reproducible 1% sample of transaction rows.
-
-    Rows are keyed by file name and row position inside the file, which do
-    not depend on how the scan is split.
-    """
-    tx = _transactions(spark, data_dir)
-    key = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    return ops.sample_rows(tx, fraction, seed, key).select(*ops.TX_COLUMNS)
+    """A reproducible 1% sample of transaction rows, the same however the
+    table is split into files."""
+    tx = _transactions(spark, data_dir).select(*ops.TX_COLUMNS)
+    return ops.sample_rows(tx, fraction, seed, "trans_id")

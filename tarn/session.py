@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,12 +72,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tarn-{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's own file functions can use a path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t",
@@ -15,10 +16,16 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t",
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part
     files read in name order give the lines in key order.  Leading and
-    trailing spaces of text values are kept.
+    trailing spaces of text values are kept.  Unless all values are to be
+    quoted, they are written as they are, nulls as nothing, so quotes and
+    backslashes come back unchanged; values must not hold ``sep``.
     """
     if order_by:
         df = df.orderBy(*order_by)
+    if not (quote_all or header):
+        values = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in df.columns]
+        df.select(F.concat_ws(sep, *values).alias("line")).write.mode(mode).text(path)
+        return
     (df.write.mode(mode)
        .option("sep", sep)
        .option("header", header)

@@ -40,9 +40,14 @@ def read_file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt:
 
 def read_table_stream(spark: SparkSession, data_dir: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one Parquet table file of a data folder."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
-    return read_file_stream(spark, data_dir, schema, "parquet", max_files_per_trigger,
+    """Stream one Parquet table of a data folder: a single file or a folder of
+    part files."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    rows = spark.read.parquet(path)
+    first = rows.select("_metadata.file_name").first()
+    if first and first[0] != f"{table}.parquet":
+        return read_file_stream(spark, path, rows.schema, "parquet", max_files_per_trigger)
+    return read_file_stream(spark, data_dir, rows.schema, "parquet", max_files_per_trigger,
                             f"{table}.parquet")
 
 

@@ -72,7 +72,6 @@ def test_outliers_equal_brute_force(spark, r, k):
     pdf = spark.createDataFrame(points, "x long, y long")
     brute = _brute_neighbors(points, r)
     assert_same_rows(ops.radius_neighbor_counts(pdf, r).collect(), brute)
-    assert_same_rows(ops.radius_neighbor_counts(pdf, r, method="cover").collect(), brute)
     want = [(x, y) for x, y, n in brute if n < k]
     assert_same_rows(ops.distance_outliers(pdf, r, k).collect(), want)
 
