@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.llm.words import TextTokenizer, slices
+from tarn.llm.words import slices, text_tokenizer
 from tarn.session import scratch_path
 
 PIECE_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint,"
@@ -173,7 +173,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int,
     number the pieces of each length within the task that made them.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = TextTokenizer(vocabulary), TaskContext.get().partitionId()
+        tokenizer, part = text_tokenizer(vocabulary), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in chain.from_iterable(slices(x, 1) for x in batches):
             ids, ends = tokenizer.encode(batch.column(1).to_pylist(), end_id)

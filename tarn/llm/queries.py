@@ -7,9 +7,6 @@ enough to compare and store; the operators themselves return texts and files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,15 +46,7 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, length and checksum of every document's ids, read back from token files."""
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path, vocabulary_path(VOCABULARY), end_id=2)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [token_files.ids_checksum(x.values.to_numpy()) for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
-                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return token_files.read_token_files(spark, path).mapInArrow(
-        digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return token_files.token_checksums(spark, path)
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarn.llm.words import TextTokenizer, slices
+from tarn.llm.words import slices, text_tokenizer
 
 #: Ids in one 64-bit word and bits for each, by selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -32,7 +32,8 @@ ESCAPE = len(COUNTS) - 1
 #: Ids after which a row of the file is closed at the next document's end.
 ROW_IDS = 1 << 16
 
-FILE_SCHEMA = "shard int, part int, doc_ids array<bigint>, n_tokens array<bigint>, words binary"
+#: ``begin`` counts the ids of the shard before the row.
+FILE_SCHEMA = "shard int, begin bigint, doc_ids array<bigint>, n_tokens array<bigint>, words binary"
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -93,7 +94,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     key comes first; repeated keys are all written.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard, part = TextTokenizer(vocabulary), TaskContext.get().partitionId(), 0
+        tokenizer, shard, begin = text_tokenizer(vocabulary), TaskContext.get().partitionId(), 0
         for batch in chain.from_iterable(slices(x, 1) for x in batches):
             ids, ends = tokenizer.encode(batch.column(1).to_pylist(), end_id)
             sizes, keys = np.diff(ends, prepend=0), batch.column(0)
@@ -101,50 +102,69 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
             cuts = [0, *(np.flatnonzero(np.diff(row_of)) + 1), len(ends)] if len(ends) else []
             rows = []
             for a, b in zip(cuts, cuts[1:]):
-                rows.append((shard, part, keys[a:b].to_pylist(), sizes[a:b].tolist(),
+                rows.append((shard, begin, keys[a:b].to_pylist(), sizes[a:b].tolist(),
                              pack_ids(ids[ends[a] - sizes[a]:ends[b - 1]])))
-                part += 1
+                begin += int(sizes[a:b].sum())
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()))],
-                    names=["shard", "part", "doc_ids", "n_tokens", "words"])
+                    pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()))],
+                    names=["shard", "begin", "doc_ids", "n_tokens", "words"])
 
     (docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("binary").alias("text"))
      .repartitionByRange("key").sortWithinPartitions("key")
      .mapInArrow(encode, FILE_SCHEMA).write.parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each document in token files: ``doc_id``, ``start`` (ids of
-    all documents before it), ``n_tokens`` and its ``ids``.
+def placed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of token files with ``start``, the ids of all documents before them.
 
-    Only the sizes of the rows are needed to place them, one small row for
-    each 65,536 ids; they are added up by shard and then over the shards.
+    Rows know their place in their shard, so only the shards' sizes are added
+    up.  That table has one short row for each task that wrote, which bounds
+    the broadcast; the coded ids stay where they are read.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
-    sizes = files.select("shard", "part", F.aggregate(
-        "n_tokens", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("size"))
+    size = F.col("begin") + F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda a, x: a + x)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = (sizes.groupBy("shard").agg(F.sum("size").alias("size"))
+    shards = (files.groupBy("shard").agg(F.max(size).alias("size"))
               .select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shard_start")))
-    within = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (sizes.withColumn("row_start", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(shards, "shard").select("shard", "part", (F.col("row_start") + F.col("shard_start")).alias("start")))
+    return files.join(F.broadcast(shards), "shard").select(
+        (F.col("begin") + F.col("shard_start")).alias("start"), "doc_ids", "n_tokens", "words")
+
 
+def decoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray, np.ndarray]]:
+    """For each file row its documents' ``doc_id, start, n_tokens``, all their
+    ids in a row and where each document's end."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            [row] = batch.slice(i, 1).to_pylist()
+            sizes = np.array(row["n_tokens"], np.int64)
+            ends = np.cumsum(sizes)
+            yield ([pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - sizes), pa.array(sizes)],
+                   unpack_ids(row["words"], int(ends[-1])), ends)
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each document in token files: ``doc_id``, ``start`` (ids of
+    all documents before it), ``n_tokens`` and its ``ids``."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                sizes = np.array(row["n_tokens"], np.int64)
-                ends = np.cumsum(sizes)
-                ids = unpack_ids(row["words"], int(ends[-1])).astype(np.int32)
-                offsets = np.concatenate([[0], ends]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - sizes), pa.array(sizes),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
-                    names=["doc_id", "start", "n_tokens", "ids"])
-
-    return (files.join(starts, ["shard", "part"]).select("start", "doc_ids", "n_tokens", "words")
-            .mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids array<int>"))
+        for columns, ids, ends in decoded_rows(batches):
+            offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))],
+                                             names=["doc_id", "start", "n_tokens", "ids"])
+
+    return placed_rows(spark, path).mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids array<int>")
+
+
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_token_files``, with the CRC-32 of each document's ids,
+    ``ids_crc32``, in place of the ids, which never leave the task."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, ids, ends in decoded_rows(batches):
+            sums = [ids_checksum(x) for x in np.split(ids, ends[:-1])]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sums, pa.int64())],
+                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return placed_rows(spark, path).mapInArrow(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def ids_checksum(ids: np.ndarray) -> int:

@@ -7,7 +7,10 @@ a word is a longest run of other characters.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,10 @@ from tokenizers import Tokenizer
 CACHE_WORDS = 500_000
 #: Stands between words that are encoded together; a word of its own.
 SEPARATOR = b"\x01"
+#: Visible ASCII without the apostrophe of contractions and the ``<`` of special
+#: tokens: such words are encoded in runs of letters and of other characters.
+_PLAIN = re.compile(rb"[!-&(-;=-~]+").fullmatch
+_RUNS = re.compile(rb"[A-Za-z]+|[^A-Za-z]+").findall
 
 #: Odd 64-bit multipliers of the rolling hash and of the final mixing.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -73,11 +80,34 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
+class IdStore:
+    """The token ids of many strings, end to end in one array."""
+
+    def __init__(self) -> None:
+        self.index: dict[bytes, int] = {}
+        self._flat = np.empty(0, np.uint32)
+        self._starts = np.zeros(1, np.int64)
+
+    def add(self, strings: Sequence[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Store new strings, given their ids in a row and where each one's end."""
+        self.index.update(zip(strings, range(len(self.index), len(self.index) + len(strings))))
+        self._starts = np.concatenate([self._starts, self._starts[-1] + ends])
+        self._flat = np.concatenate([self._flat, ids])
+
+    def ids_of(self, strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of stored strings in a row, and where each one's end."""
+        at = np.fromiter(map(self.index.__getitem__, strings), np.int64, len(strings))
+        starts, sizes = self._starts[at], self._starts[at + 1] - self._starts[at]
+        ends = np.cumsum(sizes)
+        return self._flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], ends
+
+
 class TextTokenizer:
     """Token ids of whole texts by a vocabulary file of the tokenizers library.
 
-    The vocabulary must split at white space and drop it, as word-level BPE
-    files do.  Then a text's ids are its words' ids in a row, and a word that
+    The vocabulary must split at white space and drop it, and split between
+    letters and other ASCII characters, as word-level BPE files do.  Then a
+    text's ids are its words' ids in a row, and a word or part of a word that
     was met before needs no second encoding.
     """
 
@@ -85,16 +115,11 @@ class TextTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         [self._stop] = self._tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
-        self._reset()
+        self._words, self._parts = IdStore(), IdStore()
 
-    def _reset(self) -> None:
-        self._index: dict[bytes, int] = {}
-        self._flat = np.empty(0, np.uint32)
-        self._starts = np.zeros(1, np.int64)
-
-    def _learn(self, fresh: list[bytes]) -> None:
-        """Encode new words many at a time, with a separator between them
-        whose single id tells where each word's ids end."""
+    def _encode_parts(self, fresh: list[bytes]) -> None:
+        """Encode new strings many at a time, with a separator between them
+        whose single id tells where each string's ids end."""
         odd = [w for w in fresh if SEPARATOR in w]
         fresh = [w for w in fresh if SEPARATOR not in w] if odd else fresh
         between = (b" " + SEPARATOR + b" ").decode()
@@ -102,12 +127,19 @@ class TextTokenizer:
         parts = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
         found = np.concatenate([np.empty(0, np.uint32), *parts])
         stops = np.flatnonzero(found == self._stop)
-        ends = stops - np.arange(len(stops))
-        alone = [np.array(self._tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32) for w in odd]
-        ends = np.append(ends, (len(found) - len(stops)) + np.cumsum([len(x) for x in alone], dtype=np.int64))
-        self._index.update(zip(fresh + odd, range(len(self._index), len(self._index) + len(ends))))
-        self._starts = np.concatenate([self._starts, self._starts[-1] + ends])
-        self._flat = np.concatenate([self._flat, found[found != self._stop], *alone])
+        self._parts.add(fresh, found[found != self._stop], stops - np.arange(len(stops)))
+        for w in odd:
+            ids = np.array(self._tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
+            self._parts.add([w], ids, np.array([len(ids)]))
+
+    def _learn(self, fresh: list[bytes]) -> None:
+        """Put new words together from their parts."""
+        cut = [_RUNS(w) if _PLAIN(w) else [w] for w in fresh]
+        parts = list(chain.from_iterable(cut))
+        if unknown := set(parts).difference(self._parts.index):
+            self._encode_parts(list(unknown))
+        ids, ends = self._parts.ids_of(parts)
+        self._words.add(fresh, ids, ends[np.cumsum([len(c) for c in cut]) - 1])
 
     def encode(self, texts: Sequence[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text followed by
@@ -115,18 +147,21 @@ class TextTokenizer:
         is an empty one."""
         words = [(t or b"").split() for t in texts]
         flat = [w for ws in words for w in ws]
-        if len(self._index) > CACHE_WORDS:
-            self._reset()
-        if unknown := set(flat).difference(self._index):
+        if len(self._words.index) > CACHE_WORDS:
+            self._words, self._parts = IdStore(), IdStore()
+        if unknown := set(flat).difference(self._words.index):
             self._learn(list(unknown))
-        at = np.fromiter(map(self._index.__getitem__, flat), np.int64, len(flat))
-        starts, sizes = self._starts[at], self._starts[at + 1] - self._starts[at]
-        ends = np.cumsum(sizes)
+        ids, ends = self._words.ids_of(flat)
         of_words = np.concatenate([[0], ends])[np.cumsum([0, *map(len, words)])]
-        ids = self._flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
         return np.insert(ids, of_words[1:], end_id).astype(np.uint32), of_words[1:] + np.arange(1, len(words) + 1)
 
 
+@lru_cache(maxsize=1)
+def text_tokenizer(path: str) -> TextTokenizer:
+    """The tokenizer of this process, which keeps the words it met in earlier tasks."""
+    return TextTokenizer(path)
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
