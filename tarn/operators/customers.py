@@ -83,18 +83,19 @@ def customer_summary(customers: DataFrame, tx: DataFrame) -> DataFrame:
 
 
 def customer_spend_profile(customers: DataFrame, tx: DataFrame,
-                           with_total_count: bool = False) -> DataFrame:
+                           for_rollup: bool = False) -> DataFrame:
     """Per id among customers and buyers: age, gender and spending figures.
 
-    ``with_total_count`` adds ``num_totals``, the number of non-null totals,
-    which a per-transaction average over several customers needs (the row
-    count also counts transactions whose total is missing).
+    ``for_rollup`` adds what statistics over several customers need:
+    ``num_totals``, the number of non-null totals (the row count also counts
+    transactions whose total is missing), and ``known``, whether the id is a
+    customer's.
     """
     cols = ["id", "age", "gender", "min_total", "max_total",
             _zero_if_null("num_transactions", 0), _zero_if_null("total_sum", 0.0)]
-    if with_total_count:
-        cols.append(_zero_if_null("num_totals", 0))
-    return _all_ids_joined(customers, tx).select(*cols)
+    if for_rollup:
+        cols += [_zero_if_null("num_totals", 0), _zero_if_null("known", False)]
+    return _all_ids_joined(customers.withColumn("known", F.lit(True)), tx).select(*cols)
 
 
 def age_band(age: Column, closed_top: bool = True) -> Column:

@@ -137,12 +137,13 @@ GROUP BY b.age_range, b.gender
 
 def age_gender_report(spark: SparkSession, data_dir: str, profile_dir: str,
                       out_dir: str, closed_top: bool = True) -> None:
-    """The two-stage age and gender job: write the per-customer table of
-    known customers, then roll the written table up and write the report."""
-    profile = ops.known_customer_profile(_customers(spark, data_dir),
-                                         _transactions(spark, data_dir))
+    """The two-stage age and gender job: write the spend profile of customers
+    and unknown buyers, then roll the customers' rows of the written table up
+    and write the report."""
+    profile = ops.customer_spend_profile(_customers(spark, data_dir),
+                                         _transactions(spark, data_dir), for_rollup=True)
     write_parquet(profile, profile_dir)
-    stats = ops.age_gender_stats_from_profile(spark.read.parquet(profile_dir), closed_top)
+    stats = ops.age_gender_stats_from_profile(spark.read.parquet(profile_dir).where("known"), closed_top)
     write_delimited(stats, out_dir, order_by=["age_range", "gender"])
 
 

@@ -21,16 +21,19 @@ def write_json_documents(df: DataFrame, path: str, mode: str = "errorifexists")
     df.write.mode(mode).options(**JSON_OPTIONS).json(path)
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: T.StructType,
+def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None,
                         multi_line: bool = False) -> DataFrame:
-    """Read JSON documents with a declared schema.
+    """Read JSON documents with a declared schema, or with one inferred in an
+    extra pass over the files.
 
     JSON Lines files (one object per line, also a one-line top-level array)
     are read with ``multi_line=False``.  Files that each hold one document
     or one top-level array spread over many lines need ``multi_line=True``;
     each file is then parsed whole by one task, files in parallel.
     """
-    reader = spark.read.schema(schema).options(**JSON_OPTIONS)
+    reader = spark.read.options(**JSON_OPTIONS)
+    if schema is not None:
+        reader = reader.schema(schema)
     if multi_line:
         reader = reader.option("multiLine", True)
     return reader.json(path)

@@ -145,6 +145,12 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
                         kind.alias("kind"))
 
 
+def read_edge_list(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``src, dst`` of every edge line in text files; repeats and self-loops kept."""
+    return (parse_edge_lines(read_lines(spark, paths), "value").where(F.col("kind") == "edge")
+            .select("src", "dst"))
+
+
 def clean_edge_list(lines: DataFrame) -> DataFrame:
     """``line_no, src, dst`` of every edge line; repeats and self-loops kept."""
     return (parse_edge_lines(lines).where(F.col("kind") == "edge")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tarn.plans import customers, documents, graph, ingest, spatial, trees
+from tests.compare import assert_same_rows
 
 
 def _lines(folder):
@@ -28,7 +29,10 @@ def test_sorted_tab_separated_reports(spark, sf001, tmp_dir):
 def test_age_gender_report_reads_its_intermediate(spark, sf001, tmp_dir):
     profile, out = os.path.join(tmp_dir, "profile"), os.path.join(tmp_dir, "report")
     customers.age_gender_report(spark, sf001, profile, out)
-    assert "num_totals" in spark.read.parquet(profile).columns
+    written = spark.read.parquet(profile)
+    assert_same_rows(written.drop("num_totals", "known").collect(), customers.customer_spend_profile(spark, sf001).collect())
+    known = spark.read.parquet(sf001 + "/customers.parquet").select("id").distinct()
+    assert written.where("known").count() == known.count()
     assert len(_lines(out)) == customers.age_gender_stats(spark, sf001).count()
 
 

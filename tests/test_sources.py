@@ -3,7 +3,8 @@ import os
 import pytest
 
 from tarn.operators import documents as docs_ops
-from tarn.sources import generators, lines
+from tarn.operators import graph
+from tarn.sources import generators, json_docs, lines
 from tarn.sources.sinks import write_delimited
 
 
@@ -40,6 +41,25 @@ def test_tagged_lines_route_by_file_name(spark, tmp_dir):
     assert sorted((r.tag, r.value) for r in got.collect()) == [("C", "1,a"), ("C", "2,b"), ("T", "9,1")]
 
 
+def test_links_are_ranked_straight_from_a_text_file(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "links.txt")
+    with open(path, "w") as fh:
+        fh.write("# from to\n\na\tb\nb  a\nc a\na b\nlone\n")
+    edges = lines.read_edge_list(spark, path)
+    assert sorted(map(tuple, edges.collect())) == [("a", "b"), ("a", "b"), ("b", "a"), ("c", "a")]
+    ranks = dict(map(tuple, graph.pagerank(edges, iterations=1).collect()))
+    assert ranks == pytest.approx({"a": 0.15 + 0.85 * 2, "b": 0.15 + 0.85})
+
+
+def test_json_lines_with_an_inferred_schema(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "docs.jsonl")
+    with open(path, "w") as fh:
+        fh.write('{"id": 1, "tags": ["x"]}\n{"id": 2, "name": {"first": "Ann"}}\n')
+    docs = json_docs.read_json_documents(spark, path).orderBy("id")
+    assert docs.schema.simpleString() == "struct<id:bigint,name:struct<first:string>,tags:array<string>>"
+    assert [tuple(r) for r in docs.collect()] == [(1, None, ["x"]), (2, ("Ann",), None)]
+
+
 def test_find_by_key_needs_whole_value(spark):
     rows = [((1, 1, None), (None, "A", "B")), ((1, 2, None), ("x", "A", "B"))]
     df = spark.createDataFrame(rows, "id struct<kind:int,num:bigint,oid:string>, "
