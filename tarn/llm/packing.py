@@ -176,7 +176,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int,
         tokenizer, part = text_tokenizer(vocabulary), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in chain.from_iterable(slices(x, 1) for x in batches):
-            ids, ends = tokenizer.encode(batch.column(1).to_pylist(), end_id)
+            ids, ends = tokenizer.encode(batch.column(1), end_id)
             raw, rows, begin = memoryview(ids.astype("<u4").tobytes()), [], 0
             for doc, end in zip(batch.column(0).to_pylist(), ends.tolist()):
                 for piece, at in enumerate(range(begin, end, capacity)):

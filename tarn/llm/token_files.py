@@ -45,16 +45,19 @@ def pack_ids(ids: np.ndarray) -> bytes:
     """
     if not len(ids):
         return b""
-    values, n = ids.astype(np.uint64), len(ids)
-    if values.max() >> np.uint64(60):
+    n = len(ids)
+    if int(ids.max()) >> 60:
         raise ValueError("ids must be below 2**60")
-    padded = np.concatenate([values, np.zeros(int(COUNTS[0]), np.uint64)])
+    padded = np.concatenate([ids.astype(np.uint64), np.zeros(int(COUNTS[0]), np.uint64)])
     choice = np.full(len(padded), ESCAPE, np.int8)
     for s in range(ESCAPE - 1, -1, -1):
-        # Positions followed by enough ids of this width, all in a row.
-        narrow, more = np.flatnonzero(padded >> np.uint64(WIDTHS[s]) == 0), COUNTS[s] - 1
-        choice[narrow[:-more][narrow[more:] - narrow[:-more] == more]] = s
-    steps, at, starts = COUNTS[choice].tolist(), 0, []
+        # Positions followed by enough ids of this width, doubling the run.
+        fits, run = padded < np.uint64(1 << int(WIDTHS[s])), 1
+        while run < COUNTS[s]:
+            more = min(run, int(COUNTS[s]) - run)
+            fits, run = fits[:-more] & fits[more:], run + more
+        np.copyto(choice[:len(fits)], s, where=fits)
+    steps, at, starts = COUNTS[choice].astype(np.uint8).tobytes(), 0, []
     while at < n:
         starts.append(at)
         at += steps[at]
@@ -96,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, shard, begin = text_tokenizer(vocabulary), TaskContext.get().partitionId(), 0
         for batch in chain.from_iterable(slices(x, 1) for x in batches):
-            ids, ends = tokenizer.encode(batch.column(1).to_pylist(), end_id)
+            ids, ends = tokenizer.encode(batch.column(1), end_id)
             sizes, keys = np.diff(ends, prepend=0), batch.column(0)
             row_of = (ends - sizes) // ROW_IDS
             cuts = [0, *(np.flatnonzero(np.diff(row_of)) + 1), len(ends)] if len(ends) else []

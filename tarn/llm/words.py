@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -19,13 +20,12 @@ import xxhash
 from tokenizers import Tokenizer
 
 #: Entries after which a word cache starts again; bounds its memory.
-CACHE_WORDS = 500_000
-#: Stands between words that are encoded together; a word of its own.
-SEPARATOR = b"\x01"
-#: Visible ASCII without the apostrophe of contractions and the ``<`` of special
-#: tokens: such words are encoded in runs of letters and of other characters.
-_PLAIN = re.compile(rb"[!-&(-;=-~]+").fullmatch
-_RUNS = re.compile(rb"[A-Za-z]+|[^A-Za-z]+").findall
+CACHE_WORDS = 1_000_000
+#: Visible ASCII and Latin letters, without the apostrophe of contractions and the
+#: ``<`` of special tokens: such words are encoded in runs of letters and of others.
+_PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+").fullmatch
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+_RUNS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+|[^A-Za-zÀ-ÖØ-öø-ÿ]+").findall
 
 #: Odd 64-bit multipliers of the rolling hash and of the final mixing.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -80,80 +80,78 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
-class IdStore:
-    """The token ids of many strings, end to end in one array."""
-
-    def __init__(self) -> None:
-        self.index: dict[bytes, int] = {}
-        self._flat = np.empty(0, np.uint32)
-        self._starts = np.zeros(1, np.int64)
-
-    def add(self, strings: Sequence[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
-        """Store new strings, given their ids in a row and where each one's end."""
-        self.index.update(zip(strings, range(len(self.index), len(self.index) + len(strings))))
-        self._starts = np.concatenate([self._starts, self._starts[-1] + ends])
-        self._flat = np.concatenate([self._flat, ids])
-
-    def ids_of(self, strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of stored strings in a row, and where each one's end."""
-        at = np.fromiter(map(self.index.__getitem__, strings), np.int64, len(strings))
-        starts, sizes = self._starts[at], self._starts[at + 1] - self._starts[at]
-        ends = np.cumsum(sizes)
-        return self._flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], ends
-
-
 class TextTokenizer:
     """Token ids of whole texts by a vocabulary file of the tokenizers library.
 
-    The vocabulary must split at white space and drop it, and split between
-    letters and other ASCII characters, as word-level BPE files do.  Then a
-    text's ids are its words' ids in a row, and a word or part of a word that
-    was met before needs no second encoding.
+    The vocabulary must be a BPE model that splits at white space and drops
+    it, and splits between letters and other ASCII characters, as word-level
+    BPE files do.  Then a text's ids are its words' ids in a row, and a word or
+    part of a word that was met before needs no second encoding.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        [self._stop] = self._tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
-        self._words, self._parts = IdStore(), IdStore()
-
-    def _encode_parts(self, fresh: list[bytes]) -> None:
-        """Encode new strings many at a time, with a separator between them
-        whose single id tells where each string's ids end."""
-        odd = [w for w in fresh if SEPARATOR in w]
-        fresh = [w for w in fresh if SEPARATOR not in w] if odd else fresh
-        between = (b" " + SEPARATOR + b" ").decode()
-        lines = [between.join([w.decode("utf-8", "replace") for w in fresh[i:i + 64]] + [""]) for i in range(0, len(fresh), 64)]
-        parts = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
-        found = np.concatenate([np.empty(0, np.uint32), *parts])
-        stops = np.flatnonzero(found == self._stop)
-        self._parts.add(fresh, found[found != self._stop], stops - np.arange(len(stops)))
-        for w in odd:
-            ids = np.array(self._tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
-            self._parts.add([w], ids, np.array([len(ids)]))
-
-    def _learn(self, fresh: list[bytes]) -> None:
+        # How the vocabulary spells each Latin letter, once normalised.
+        spell, normal = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.normalizer.normalize_str
+        self._letters = {ord(x): spell(normal(x))[0][0] for x in map(chr, range(256)) if _LETTERS(x)}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._ids, self._starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _ids_of_parts(self, parts: Iterable[str]) -> dict[str, bytes]:
+        """The ids of parts of words, as bytes.  Runs of letters go to the model
+        itself, which spares them the far slower normalising and splitting."""
+        tokenize, found, others = self._tokenizer.model.tokenize, {}, []
+        for part in parts:
+            if _LETTERS(part):
+                found[part] = array("I", [t.id for t in tokenize(part.translate(self._letters))]).tobytes()
+            else:
+                others.append(part)
+        for part, encoded in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            found[part] = array("I", encoded.ids).tobytes()
+        return found
+
+    def _learn(self, fresh: pa.Array) -> None:
         """Put new words together from their parts."""
-        cut = [_RUNS(w) if _PLAIN(w) else [w] for w in fresh]
-        parts = list(chain.from_iterable(cut))
-        if unknown := set(parts).difference(self._parts.index):
-            self._encode_parts(list(unknown))
-        ids, ends = self._parts.ids_of(parts)
-        self._words.add(fresh, ids, ends[np.cumsum([len(c) for c in cut]) - 1])
-
-    def encode(self, texts: Sequence[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, each text followed by
-        ``end_id``, and the position where each text's ids end.  A null text
-        is an empty one."""
-        words = [(t or b"").split() for t in texts]
-        flat = [w for ws in words for w in ws]
-        if len(self._words.index) > CACHE_WORDS:
-            self._words, self._parts = IdStore(), IdStore()
-        if unknown := set(flat).difference(self._words.index):
-            self._learn(list(unknown))
-        ids, ends = self._words.ids_of(flat)
-        of_words = np.concatenate([[0], ends])[np.cumsum([0, *map(len, words)])]
-        return np.insert(ids, of_words[1:], end_id).astype(np.uint32), of_words[1:] + np.arange(1, len(words) + 1)
+        words = [w.decode("utf-8", "replace") for w in fresh.cast(pa.binary()).to_numpy(zero_copy_only=False)]
+        cut = [_RUNS(w) if _PLAIN(w) else [w] for w in words]
+        known = self._ids_of_parts(set(chain.from_iterable(cut)))
+        ids = [known[parts[0]] if len(parts) == 1 else b"".join([known[x] for x in parts]) for parts in cut]
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
+        self._starts = np.concatenate([self._starts, self._starts[-1] + ends])
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.uint32)])
+        self._words = pa.concat_arrays([self._words, fresh])
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands among the known ones; new words are learned."""
+        if len(self._words) > CACHE_WORDS:
+            self._forget()
+        at = pc.index_in(words, value_set=self._words)
+        if at.null_count:
+            new, before = at.is_null(), len(self._words)
+            unknown = words.filter(new)
+            fresh = unknown.unique()
+            self._learn(fresh)
+            at = pc.fill_null(at, 0).to_numpy().copy()
+            at[new.to_numpy(zero_copy_only=False)] = pc.index_in(unknown, value_set=fresh).to_numpy() + before
+            return at
+        return at.to_numpy()
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, UTF-8 in a binary array, in one array, each
+        text followed by ``end_id``, and the position where each text's ids
+        end.  A null text is an empty one."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, b"").cast(pa.string(), safe=False))
+        at = self._places(words.flatten())
+        starts, sizes = self._starts[at], self._starts[at + 1] - self._starts[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        offsets = words.offsets.to_numpy()
+        of_texts = ends[offsets[1:] - offsets[0]]
+        return np.insert(ids, of_texts, end_id), of_texts + np.arange(1, len(texts) + 1)
 
 
 @lru_cache(maxsize=1)
