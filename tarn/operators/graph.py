@@ -9,7 +9,7 @@ never an array of neighbours held in one row.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.session import checkpoint_root
@@ -23,10 +23,31 @@ def out_degrees(links: DataFrame) -> DataFrame:
     return links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
 
 
-def out_links(edges: DataFrame) -> DataFrame:
-    """Distinct links with the out-degree of their source."""
-    links = distinct_links(edges)
-    return links.join(out_degrees(links), "src").select("src", "dst", "out_degree")
+def link_buckets(limit: int) -> Column:
+    """How many buckets of about ``limit`` links a source's links fill."""
+    return F.ceil(F.col("out_degree") / F.lit(limit)).cast("int")
+
+
+def links_with_degrees(links: DataFrame, degrees: DataFrame, limit: int) -> DataFrame:
+    """``src, salt, dst, out_degree`` of every distinct link.
+
+    A source with more than ``limit`` links would meet its degree in one task.
+    So its links are dealt to buckets, ``salt``, by a hash of the destination,
+    and its degree is repeated for each.  The broadcast table has a row for
+    each such source, fewer than one in ``limit`` links.
+    """
+    heavy = degrees.where(F.col("out_degree") > limit).select("src", link_buckets(limit).alias("buckets"))
+    salt = F.pmod(F.xxhash64("dst"), F.coalesce("buckets", F.lit(1))).cast("int")
+    dealt = links.join(F.broadcast(heavy), "src", "left").select("src", salt.alias("salt"), "dst")
+    repeated = degrees.select("src", "out_degree", F.explode(F.sequence(F.lit(0), link_buckets(limit) - 1)).alias("salt"))
+    return dealt.join(repeated, ["src", "salt"]).select("src", "salt", "dst", "out_degree")
+
+
+def out_links(edges: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Distinct links with the out-degree of their source; the links of sources
+    with more than ``limit`` are spread over several tasks."""
+    links = distinct_links(edges).where("src is not null")
+    return links_with_degrees(links, out_degrees(links), limit).select("src", "dst", "out_degree")
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -62,11 +83,10 @@ class _Graph:
         degrees = out_degrees(links).persist(StorageLevel.MEMORY_AND_DISK)
         total = degrees.agg(F.sum("out_degree")).first()[0] or 0
         limit = max(1, total // (2 * parts))
-        buckets = F.ceil(F.col("out_degree") / F.lit(limit)).cast("int")
         self.heavy = (degrees.where(F.col("out_degree") > limit)
-                      .select("src", buckets.alias("buckets"))
+                      .select("src", link_buckets(limit).alias("buckets"))
                       .persist(StorageLevel.MEMORY_AND_DISK))
-        salt = F.when(F.col("out_degree") > limit, F.pmod(F.xxhash64("dst"), buckets)).otherwise(0)
+        salt = F.when(F.col("out_degree") > limit, F.pmod(F.xxhash64("dst"), link_buckets(limit))).otherwise(0)
         self.links = (links.join(degrees, "src")
                       .select("src", salt.cast("int").alias("salt"), "dst", "out_degree")
                       .repartition(parts, "src", "salt")

@@ -116,6 +116,18 @@ FEED = [
 ]
 
 
+@pytest.mark.parametrize("payload, valid", [
+    # Made-up payloads, most of them broken on purpose.
+    ('{"name": "Ann", "title": "x"}', True), ("{}", True), (' {"a": {"b": [1, 2]}} ', True),
+    ('{"a": 1} {"b": 2}', False), ('{"a": 1}, {"b": 2}', False), ('{"a": 1}}', False), ('{"a": NaN}', False),
+    ("[1]", False), (None, False),
+])
+def test_a_message_is_one_json_object(spark, payload, valid):
+    feed = spark.createDataFrame([(1, payload)], "msg_offset long, payload string")
+    assert msg.with_document(feed).first()["valid"] is valid
+    assert msg.invalid_messages(feed).count() == (not valid)
+
+
 def test_messages_parse_and_profile(spark):
     feed = spark.createDataFrame(FEED, "msg_offset long, payload binary")
     parsed = {r.msg_offset: r for r in msg.parse_bio_messages(feed).collect()}

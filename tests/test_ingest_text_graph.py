@@ -88,6 +88,18 @@ def _edges(spark, pairs):
     return spark.createDataFrame(pairs, "src string, dst string")
 
 
+def test_links_of_a_hot_source_are_spread(spark):
+    pairs = [("hub", f"n{i}") for i in range(400)] + [("a", "hub"), ("a", "b"), ("a", "b"), ("b", None), (None, "a")]
+    edges = spark.createDataFrame(pairs, "src string, dst string").repartition(5)
+    links = graph_ops.distinct_links(edges).where("src is not null")
+    dealt = graph_ops.links_with_degrees(links, graph_ops.out_degrees(links), limit=50)
+    sizes = {(r["src"], r["salt"]): r["count"] for r in dealt.groupBy("src", "salt").count().collect()}
+    assert sum(src == "hub" for src, _ in sizes) == 8 and max(sizes.values()) < 100
+    found = sorted(map(tuple, graph_ops.out_links(edges, limit=50).collect()), key=str)
+    degree = {"hub": 400, "a": 2, "b": 1}
+    assert found == sorted(((a, b, degree[a]) for a, b in set(pairs) if a), key=str)
+
+
 def test_pagerank_nodes_disappear(spark):
     edges = _edges(spark, [("a", "b"), ("b", "c"), ("a", "b")])
     one = {r.node: r.rank for r in graph_ops.pagerank(edges, 1).collect()}
