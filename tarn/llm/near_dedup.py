@@ -5,7 +5,9 @@ often it occurred before.  A sketch takes the few labelled shingles that a
 random order puts first and keeps them in the order of the text.  Two texts
 share a sketch when they agree on both the shingles and their order, so the
 chance follows how much of one text can be aligned with the other.  Texts with
-a common sketch are candidates; an alignment within a band then decides.
+a common sketch are candidates; an alignment within a band then decides.  Large
+groups of candidates are first joined by a few comparisons each; the rarest
+shingles then rule out or name every link that may be left between the parts.
 
 Similarity is the length of the longest common subsequence of shingles over the
 number of shingles in either text: Jaccard similarity that respects order.
@@ -33,8 +35,13 @@ SHINGLE = 5
 #: five pairs in a million; two texts of similarity 0.3 share none of 40 in 97%.
 SKETCHES = 40
 ORDERED = 6
-#: Neighbours in a bucket that each member is compared with, besides its centre.
+#: Neighbours in a bucket that each member is compared with, besides its centre,
+#: before the rest is searched by rare shingles.
 NEIGHBOURS = 4
+#: Up to so many keys go to every task, which spares shuffling all texts to find theirs.
+FEW_KEYS = 1_000_000
+#: Bits of a shingle's hash by which its frequency is counted.
+SLOT_BITS = 20
 
 _NOT_WORD = re.compile(r"[\W_]+")
 
@@ -50,6 +57,17 @@ def shingle_hashes(text: str | None, hashes: WordHashes) -> np.ndarray:
     return window_hashes(words, min(SHINGLE, len(words))) if len(words) else words
 
 
+def numbered(shingles: np.ndarray) -> np.ndarray:
+    """One hash for each shingle and how often it occurred before: all differ."""
+    n = len(shingles)
+    by_value = np.argsort(shingles, kind="stable")
+    ordered = shingles[by_value]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    label = np.empty(n, np.uint64)
+    label[by_value] = np.arange(n) - np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    return mix(shingles + label * BASE)
+
+
 def order_sketches(shingles: np.ndarray, count: int = SKETCHES, size: int = ORDERED) -> np.ndarray:
     """``count`` order-sensitive sketches of a shingle sequence.
 
@@ -57,13 +75,7 @@ def order_sketches(shingles: np.ndarray, count: int = SKETCHES, size: int = ORDE
     them at random, and hashes the ``size`` first ones as they follow in the
     text.  Shorter texts use all their shingles.
     """
-    n = len(shingles)
-    by_value = np.argsort(shingles, kind="stable")
-    ordered = shingles[by_value]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    label = np.empty(n, np.uint64)
-    label[by_value] = np.arange(n) - np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    labelled = mix(shingles + label * BASE)
+    n, labelled = len(shingles), numbered(shingles)
     factors = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
     size, out = min(size, n), np.empty(count, np.uint64)
     step = max(1, (1 << 18) // n)  # sketches at a time, to bound memory for long texts
@@ -171,6 +183,12 @@ def candidate_pairs(members: DataFrame, first_round: bool) -> DataFrame:
     return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n", "m").distinct())
 
 
+def texts_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``texts`` with the columns of ``keys``, which has one row for each
+    ``doc_id`` wanted and is stored."""
+    return texts.join(F.broadcast(keys) if keys.count() <= FEW_KEYS else keys, "doc_id")
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs whose texts align to at least ``least``."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,11 +203,87 @@ def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFram
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     close = pairs.where(F.least("n", "m") >= least * F.greatest("n", "m"))
+    texts = texts_of(texts, close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint())
     return (close.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint"))
 
 
+def rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """``shingle, place, doc_id, shingles, class``: the rarest shingles of each
+    text, as many as it takes for two texts of similarity ``least`` to share one.
+
+    ``texts`` has ``doc_id, class, text``.  All texts sort their numbered
+    shingles by one order, rare ones first.  Frequencies are counted by a part
+    of the hash, so the table has a fixed size; shingles that fall together
+    only seem more frequent, and any common order finds every pair.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, total = WordHashes(), np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                slots = numbered(shingle_hashes(text.as_py(), hashes)) >> np.uint64(64 - SLOT_BITS)
+                np.add.at(total, slots.astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["slot", "n"])
+
+    counted = (texts.select("text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+               .toArrow())
+    frequency = np.zeros(1 << SLOT_BITS, np.int64)
+    frequency[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in chain.from_iterable(slices(x, 2) for x in batches):
+            found, taken, sizes = [], [], []
+            for text in batch.column("text"):
+                values = numbered(shingle_hashes(text.as_py(), hashes))
+                n = len(values)
+                order = np.lexsort((values, frequency[(values >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]))
+                found.append(values[order[:int(n * (1 - least) + 1e-9) + 1]].view(np.int64))
+                taken.append(len(found[-1]))
+                sizes.append(n)
+            row = np.repeat(np.arange(batch.num_rows), taken)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found)), pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in taken])),
+                 batch.column("doc_id").take(pa.array(row)), pa.array(np.array(sizes, np.int32)[row]),
+                 batch.column("class").take(pa.array(row))],
+                names=["shingle", "place", "doc_id", "shingles", "class"])
+
+    return texts.select("doc_id", "class", "text").mapInArrow(
+        rarest, "shingle bigint, place int, doc_id bigint, shingles int, class bigint")
+
+
+def remaining_pairs(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Every pair ``a, b`` of different classes that may still be a link.
+
+    ``members`` is as for ``candidate_pairs``, after its rounds.  Buckets of one
+    class are done, and so are those of two members, who have met.  The texts
+    of all others are paired by rare shingles: with the first one that two
+    texts share at places i and j, they have at most ``min(n - i, m - j)`` in
+    common, which must reach the number that ``least`` asks for.  Of the texts
+    with a shingle, those of its largest class are never paired with each other.
+    """
+    unsettled = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("class").alias("x"), F.max("class").alias("y"))
+                 .where("size > 2 and x != y").select("bucket"))
+    left = members.join(unsettled, "bucket", "left_semi").select("doc_id", "class").distinct().checkpoint()
+    rare = rare_shingles(texts_of(texts, left), least).checkpoint()
+    largest = (rare.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("shingle").agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"))
+               .where("classes > 1").select("shingle", "largest"))
+    shared = rare.join(largest, "shingle").checkpoint()
+    one = shared.where("class != largest").select(
+        "shingle", F.col("doc_id").alias("a"), F.col("shingles").alias("n"), F.col("place").alias("i"), F.col("class").alias("x"))
+    other = shared.select("shingle", F.col("doc_id").alias("b"), F.col("shingles").alias("m"), F.col("place").alias("j"),
+                          F.col("class").alias("y"), (F.col("class") == F.col("largest")).alias("in_largest"))
+    common = (F.col("n") + F.col("m")) * (least / (1 + least)) - 1e-6
+    return (one.join(other, "shingle").where((F.col("x") != F.col("y")) & (F.col("in_largest") | (F.col("a") < F.col("b")))
+                                             & (F.col("n") - F.col("i") >= common) & (F.col("m") - F.col("j") >= common))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                    F.when(F.col("a") < F.col("b"), F.col("n")).otherwise(F.col("m")).alias("n"),
+                    F.when(F.col("a") < F.col("b"), F.col("m")).otherwise(F.col("n")).alias("m")).distinct())
+
+
 def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Join the classes that links connect; each takes its smallest member's id.
 
@@ -223,9 +317,11 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     many there are.  Texts without a word, null included, equal each other.
     Keys must be unique and not null.
 
-    Buckets of equal sketches are never expanded to all pairs.  Members meet
+    Buckets of equal sketches are not expanded to all pairs.  Members meet
     their bucket's centre first; then members of different classes meet a few
-    neighbours, again and again until a round links nothing new.
+    neighbours, again and again until a round links nothing new.  Where a bucket
+    still holds several classes, every pair between them that rare shingles do
+    not rule out is compared at last.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -243,8 +339,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     members = shared.select("bucket", "doc_id", "shingles").join(weights, "doc_id").checkpoint()
 
     classes = members.select("doc_id").distinct().withColumn("class", F.col("doc_id")).checkpoint()
-    texts = (docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-             .join(classes.select("doc_id"), "doc_id", "left_semi"))
+    texts = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     tried, first = None, True
     while True:
         pairs = candidate_pairs(members.join(classes, "doc_id"), first)
@@ -259,6 +354,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
             classes = merge_classes(classes, links).checkpoint()
         tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
         first = False
+    rest = remaining_pairs(members.join(classes, "doc_id"), texts, least).join(tried, ["a", "b"], "left_anti").checkpoint()
+    links = verified_links(rest, texts, least).checkpoint()
+    if not links.isEmpty():
+        classes = merge_classes(classes, links)
     return (same.join(classes.withColumnRenamed("doc_id", "head"), "head", "left")
             .select("doc_id", F.coalesce("class", "head").alias("class_id")))
 

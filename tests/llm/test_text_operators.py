@@ -155,6 +155,26 @@ def test_near_duplicate_classes(spark):
     assert (found[2000], found[2001], found[2002], found[2003]) == (2000, 2000, 2002, 2003)
 
 
+def test_edited_copies_without_their_original(spark):
+    # Made-up texts: each differs from the lost original in two to four words.
+    rng, hashes = random.Random(11), near_dedup.WordHashes()
+    original, texts = prose(rng, 200).split(), []
+    for i in range(400):
+        words = list(original)
+        for k, at in enumerate(rng.sample(range(200), rng.randint(2, 4))):
+            words[at] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    shingles = [near_dedup.shingle_hashes(t, hashes) for t in texts]
+    classes = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if classes[i] != classes[j] and near_dedup.aligned_similarity(shingles[i], shingles[j], 0.8) >= 0.8:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert dict(found.collect()) == dict(enumerate(classes))
+
+
 def test_window_symbols_depend_on_the_window_alone():
     rng, hashes = random.Random(5), WordHashes()
     for _ in range(60):
