@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ SHINGLE = 5
 #: five pairs in a million; two texts of similarity 0.3 share none of 40 in 97%.
 SKETCHES = 40
 ORDERED = 6
+#: Texts of up to so many shingles also meet by what is left of them without a few.
+SHORT = 10
 #: Neighbours in a bucket that each member is compared with, besides its centre,
 #: before the rest is searched by rare shingles.
 NEIGHBOURS = 4
@@ -89,6 +91,24 @@ def order_sketches(shingles: np.ndarray, count: int = SKETCHES, size: int = ORDE
     return out
 
 
+def short_sketches(shingles: np.ndarray, least: float) -> np.ndarray:
+    """Hashes of a short shingle sequence and of all that is left of it without
+    as many shingles as a text of similarity ``least`` may lack.
+
+    Sketches of so few shingles hold nearly all of them, so one that is added or
+    missing would change every sketch.  Two short texts that are similar enough
+    have their common subsequence among these.
+    """
+    n, out = len(shingles), []
+    for gone in range(int(n * (1 - least) + 1e-9) + 1):
+        kept = shingles[np.array(list(combinations(range(n), n - gone)), np.int64)]
+        value = np.full(len(kept), n - gone, np.uint64)
+        for k in range(n - gone):
+            value = mix(value * BASE + kept[:, k])
+        out.append(value)
+    return np.concatenate(out)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Common subsequence over union of two shingle sequences, or 0.0 where it
     must be below ``least``.
@@ -134,7 +154,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return matched / (n + m - matched)
 
 
-def sketch_table(docs: DataFrame, key: str, text: str) -> DataFrame:
+def sketch_table(docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
     """``doc_id, print, shingles, sketches`` of every document: a 128-bit
     fingerprint of its words, the number of shingles, and the sketches."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +166,10 @@ def sketch_table(docs: DataFrame, key: str, text: str) -> DataFrame:
                 n = len(found)
                 steps = mix(np.arange(1, n + 1, dtype=np.uint64))
                 mark = np.array([n, (found * steps).sum(), (mix(found) * steps).sum()], np.uint64)
-                rows.append((doc, mark.tobytes(), n, order_sketches(found).view(np.int64).tolist() if n else []))
+                sketches = order_sketches(found) if n else found
+                if 0 < n <= SHORT:
+                    sketches = np.unique(np.concatenate([sketches, short_sketches(found, least)]))
+                rows.append((doc, mark.tobytes(), n, sketches.view(np.int64).tolist()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64())))]
                 if rows else [pa.array([], t) for t in (pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()))],
@@ -326,7 +349,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     spark = docs.sparkSession
     checkpoint_root(spark)
     path = scratch_path(spark, "sketches")
-    sketch_table(docs, key, text).write.parquet(path)
+    sketch_table(docs, key, text, least).write.parquet(path)
     sketched = spark.read.parquet(path)
     exact = sketched.groupBy("print").agg(F.min("doc_id").alias("class"))
     same = sketched.select("doc_id", "print").join(exact, "print").select("doc_id", F.col("class").alias("head"))

@@ -155,6 +155,17 @@ def test_near_duplicate_classes(spark):
     assert (found[2000], found[2001], found[2002], found[2003]) == (2000, 2000, 2002, 2003)
 
 
+def test_short_texts_with_a_word_more(spark):
+    # Made-up texts of 7 to 13 words, each followed by itself with words added.
+    rng, rows = random.Random(12), []
+    for i, (n, more) in enumerate([(7, 1), (8, 1), (9, 1), (10, 1), (11, 1), (12, 2), (13, 1)] * 6):
+        text = prose(rng, n)
+        rows += [(2 * i, text), (2 * i + 1, f"{text} {prose(rng, more)}")]
+    found = dict(near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    # Seven and eight words make three and four shingles: 0.75 is too little.
+    assert found == {i: i if i // 2 % 7 == 0 else i - i % 2 for i, _ in rows}
+
+
 def test_edited_copies_without_their_original(spark):
     # Made-up texts: each differs from the lost original in two to four words.
     rng, hashes = random.Random(11), near_dedup.WordHashes()
