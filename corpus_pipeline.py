@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm.mixing import mix_sources
-from tarn.llm.near_dedup import keep_one_of_each
+from tarn.llm.near_dedup import near_duplicate_classes
 from tarn.llm.packing import pack_documents
 from tarn.llm.queries import VOCABULARY, source_weight
 from tarn.llm.secret_scan import find_secrets, mask_spans
@@ -31,6 +31,15 @@ def with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     return changed.select(*columns)
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number for each row, and store the result, so that
+    rows keep their number however often they are read.  Document ids may be
+    null or repeated."""
+    path = scratch_path(spark, "numbered-rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete lines of page furniture; drop documents that fail or lose too much."""
     judged = clean_lines(docs).where("quality.kept")
@@ -38,8 +47,13 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates."""
-    return keep_one_of_each(docs).select(*docs.columns)
+    """Keep one document of each class of near-duplicates, the one with the smallest id."""
+    rows = with_row_key(spark, docs)
+    first = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = (near_duplicate_classes(rows, "row_key").withColumnRenamed("doc_id", "row_key")
+            .join(rows.select("row_key", "doc_id"), "row_key")
+            .groupBy("class_id").agg(first.alias("row_key")))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +66,10 @@ def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     A document taken more than once is that many equal rows.
     """
-    copies = mix_sources(docs, source_weight(1, 2, 3)).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    rows = with_row_key(spark, docs)
+    copies = (mix_sources(rows, source_weight(1, 2, 3), "row_key", draw=F.coalesce("doc_id", "row_key"))
+              .where("copies > 0").select("row_key", "copies"))
+    return (rows.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*docs.columns))
 
 

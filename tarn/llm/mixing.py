@@ -130,7 +130,7 @@ def whole_copies(counts: DataFrame, cap: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weight: Column, key: str = "doc_id", text: str = "text", source: str = "source",
-                cap: int = 3) -> DataFrame:
+                cap: int = 3, draw: Column | None = None) -> DataFrame:
     """How often each document enters a mix of all sources by weight.
 
     ``weight`` is an expression over ``source_rank``, 0 for the first source by
@@ -139,8 +139,8 @@ def mix_sources(docs: DataFrame, weight: Column, key: str = "doc_id", text: str
     ``copies``, at most ``cap``.  The mix has as many words as the documents.
 
     Only keys, sources and sizes are shuffled, never texts.  Documents of one
-    source and size share one rate, and a hash of the key decides which of them
-    get the odd copies, so runs agree; a common size is split into cells that
+    source and size share one rate, and a hash of ``draw``, by default the key,
+    decides which of them get the odd copies, so runs agree; a common size is split into cells that
     are ranked apart.  Texts that are null or empty have size 0 and no copies;
     a null source is a source of its own; repeated keys are dealt one by one.
     """
@@ -148,7 +148,7 @@ def mix_sources(docs: DataFrame, weight: Column, key: str = "doc_id", text: str
     rows = docs.select(
         F.col(key).alias("doc_key"), source_key(F.col(source)).alias("source_key"),
         F.size(words_of(text_or_empty(text))).cast("bigint").alias("size"),
-        F.pmod(F.xxhash64(F.col(key)), F.lit(DRAWS)).alias("draw")).checkpoint()
+        F.pmod(F.xxhash64(F.col(key) if draw is None else draw), F.lit(DRAWS)).alias("draw")).checkpoint()
     by_name = Window.orderBy(F.col("source_key") == "-", "source_key")
     sources = (rows.groupBy("source_key").agg(F.sum("size").alias("source_size"))
                .withColumn("source_rank", F.row_number().over(by_name) - 1))

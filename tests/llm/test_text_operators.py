@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarn.llm import mixing, near_dedup, repeat_removal, secret_scan, text_quality
 from tarn.llm.words import WordHashes, window_hashes
 
@@ -155,6 +156,14 @@ def test_near_duplicate_classes(spark):
     assert (found[2000], found[2001], found[2002], found[2003]) == (2000, 2000, 2002, 2003)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.near_duplicates, corpus_pipeline.mixture])
+def test_stages_keep_rows_with_null_and_repeated_ids(spark, stage):
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 50), "one") for i in (None, None, 5, 5, 5, 6)]
+    found = stage(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string"), "").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, rows))
+
+
 def test_short_texts_with_a_word_more(spark):
     # Made-up texts of 7 to 13 words, each followed by itself with words added.
     rng, rows = random.Random(12), []
