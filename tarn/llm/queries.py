@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm import (mixing, near_dedup, packing, page_text, repeat_removal, secret_scan, text_quality, token_files,
+from tarn.llm import (manifest, mixing, near_dedup, packing, page_text, repeat_removal, secret_scan, text_quality, token_files,
                       url_filter, vector_search)
 from tarn.llm.url_filter import Rule
 from tarn.llm.words import vocabulary_path
@@ -101,3 +101,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = text_quality.clean_lines(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *[f"quality.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")])
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof of membership in the dataset, and whether it still
+    holds where a seventh of the documents claims one character more."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def hashed(n_chars: Column) -> Column:
+        return manifest.record_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claimed = F.when(altered, hashed(F.col("n_chars").cast("bigint") + 1))
+    proofs = manifest.dataset_manifest(docs, hashed(F.col("n_chars")), "lang", "doc_id", item=claimed)
+    folded = manifest.fold_proof(F.coalesce("item", "leaf"), F.col("proof"))
+    return (proofs.withColumn("folded_root", folded)
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
