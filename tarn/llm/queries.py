@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm import (manifest, mixing, near_dedup, packing, page_text, repeat_removal, secret_scan, text_quality, token_files,
-                      url_filter, vector_search)
+                      url_filter, vector_search, whitening)
 from tarn.llm.url_filter import Rule
 from tarn.llm.words import vocabulary_path
 from tarn.session import scratch_path
@@ -118,3 +118,18 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return (proofs.withColumn("folded_root", folded)
             .select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every vector, one row for each."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    model = whitening.fit_whitening(vectors, components=4)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*[F.lit(float(e / model.trace)) for e in model.variances]).cast("array<double>")
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"),
+                    F.col("deviation").cast("bigint").alias("deviation"), "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
