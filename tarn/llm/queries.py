@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm import (manifest, mixing, near_dedup, packing, page_text, repeat_removal, secret_scan, text_quality, token_files,
-                      url_filter, vector_search, whitening)
+from tarn.llm import (manifest, mixing, near_dedup, packing, page_text, repeat_removal, secret_scan, suffix_dedup, text_quality,
+                      token_files, url_filter, vector_search, whitening)
 from tarn.llm.url_filter import Rule
 from tarn.llm.words import vocabulary_path
 from tarn.session import scratch_path
@@ -96,6 +96,12 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte counts and checksum of every document without strings of 200 bytes that start twice or more."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the line-first quality rules for every document."""
     judged = text_quality.clean_lines(read_table(spark, data_dir, "documents"))
