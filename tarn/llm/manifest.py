@@ -167,7 +167,7 @@ def dataset_manifest(docs: DataFrame, leaf: Column, part: str = "lang", key: str
         (F.lit(None).cast("string") if item is None else item).alias("item")).checkpoint()
     leaves = leaves.withColumn("node", F.struct("hash", "key", "item"))
     bands, roots = climb(numbered(leaves, ["key", "hash"]), fanout)
-    parts = roots.select(F.lit("").alias("tree"), F.col("tree").alias("part"), F.struct("hash", F.col("tree").alias("part")).alias("node"))
+    parts = roots.select(F.lit("").alias("tree"), F.col("tree").alias("part"), F.struct("hash", F.col("tree").alias("part")).alias("node")).checkpoint()
     top_bands, top = climb(numbered(parts, ["part"]), fanout)
     top = top.select("tree", F.col("hash").alias("root"), F.array().cast(f"array<{STEP}>").alias("proof"))
     above = descend(top_bands, top).select(

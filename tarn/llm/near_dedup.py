@@ -154,6 +154,13 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return matched / (n + m - matched)
 
 
+def may_align(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether two sets of labelled shingles share enough for a similarity of
+    ``least``; order aside, so the alignment can only find fewer."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared * (1 + least) >= (len(a) + len(b)) * least - 1e-6
+
+
 def sketch_table(docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
     """``doc_id, print, shingles, sketches`` of every document: a 128-bit
     fingerprint of its words, the number of shingles, and the sketches."""
@@ -215,14 +222,16 @@ def texts_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
 def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs whose texts align to at least ``least``."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, last = WordHashes(), (None, None)
+        hashes, last = WordHashes(), (None, None, None)
         for batch in batches:
             kept = []
             a, b, one, other = (batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b"))
             for i in range(len(a)):
                 if last[0] != a[i]:
-                    last = (a[i], shingle_hashes(one[i], hashes))
-                kept.append(aligned_similarity(last[1], shingle_hashes(other[i], hashes), least) >= least)
+                    found = shingle_hashes(one[i], hashes)
+                    last = (a[i], found, numbered(found))
+                found = shingle_hashes(other[i], hashes)
+                kept.append(may_align(last[2], numbered(found), least) and aligned_similarity(last[1], found, least) >= least)
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     close = pairs.where(F.least("n", "m") >= least * F.greatest("n", "m"))
