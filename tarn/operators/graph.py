@@ -60,6 +60,45 @@ def node_degrees(edges: DataFrame) -> DataFrame:
                     F.coalesce("in_degree", F.lit(0)).alias("in_degree")))
 
 
+def link_clustering(edges: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """How tightly knit the graph is around each node: ``node, neighbors,
+    triangles, clustering``.
+
+    Direction, repeats and self-loops are ignored.  Each link is directed from
+    the end with fewer neighbours to the one with more, so a hub, however many
+    links it has, starts few pairs: no node starts more links than the square
+    root of twice their number.  Each triangle is then found once, at the
+    corner where two of its links start.
+    """
+    links = distinct_links(edges).where("src is not null and dst is not null")
+    ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    joined = links.where("src != dst").select(F.explode(ways).alias("e")).select("e.*").distinct()
+    degrees = out_degrees(joined)
+    forward = F.col("src") < F.col("dst")
+    # Both directions of a link meet and bring the degrees of both ends.
+    pairs = (links_with_degrees(joined, degrees, limit)
+             .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+             .agg(F.max(F.when(forward, F.col("out_degree"))).alias("m"), F.max(F.when(~forward, F.col("out_degree"))).alias("n")))
+    rising = F.col("m") <= F.col("n")
+    directed = pairs.select(F.when(rising, F.col("a")).otherwise(F.col("b")).alias("low"),
+                            F.when(rising, F.col("b")).otherwise(F.col("a")).alias("high"))
+    corners = (directed.withColumnRenamed("high", "a").join(directed.withColumnRenamed("high", "b"), "low").where("a < b")
+               .join(pairs.select("a", "b"), ["a", "b"]))
+    triangles = (corners.select(F.explode(F.array("low", "a", "b")).alias("node"))
+                 .groupBy("node").agg(F.count(F.lit(1)).alias("triangles")))
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    near, found = F.coalesce("out_degree", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    return (nodes.join(degrees.withColumnRenamed("src", "node"), "node", "left").join(triangles, "node", "left")
+            .select("node", near.alias("neighbors"), found.alias("triangles"),
+                    F.when(near > 1, 2.0 * found / (near * (near - 1.0))).otherwise(0.0).alias("clustering")))
+
+
+def node_report(edges: DataFrame, iterations: int = 50, damping: float = 0.85) -> DataFrame:
+    """``node, out_degree, in_degree, rank`` of every node; nodes that no link
+    enters have no rank."""
+    return node_degrees(edges).join(pagerank(edges, iterations, damping), "node", "left")
+
+
 class _Graph:
     """Distinct links with the out-degree of their source, persisted once
     for all rounds and keyed by ``(src, salt)``.
@@ -86,9 +125,7 @@ class _Graph:
         self.heavy = (degrees.where(F.col("out_degree") > limit)
                       .select("src", link_buckets(limit).alias("buckets"))
                       .persist(StorageLevel.MEMORY_AND_DISK))
-        salt = F.when(F.col("out_degree") > limit, F.pmod(F.xxhash64("dst"), link_buckets(limit))).otherwise(0)
-        self.links = (links.join(degrees, "src")
-                      .select("src", salt.cast("int").alias("salt"), "dst", "out_degree")
+        self.links = (links_with_degrees(links, degrees, limit)
                       .repartition(parts, "src", "salt")
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.degrees = degrees

@@ -67,6 +67,25 @@ FROM o FULL OUTER JOIN i ON o.node = i.node
 """
 
 
+def link_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every node."""
+    return ops.link_clustering(_edges(spark, data_dir))
+
+
+LINK_CLUSTERING_SQL = _EDGES_CTE + """,
+e AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM links WHERE src <> dst),
+both_ways AS (SELECT a AS node, b AS other FROM e UNION ALL SELECT b, a FROM e),
+corners AS (SELECT x.a AS i, x.b AS j, y.b AS k FROM e x JOIN e y ON x.b = y.a JOIN e z ON z.a = x.a AND z.b = y.b),
+corner AS (SELECT i AS node FROM corners UNION ALL SELECT j FROM corners UNION ALL SELECT k FROM corners),
+tri AS (SELECT node, count(*) AS n FROM corner GROUP BY node),
+deg_all AS (SELECT node, count(*) AS n FROM both_ways GROUP BY node),
+nodes AS (SELECT src AS node FROM links UNION SELECT dst FROM links)
+SELECT node, coalesce(d.n, 0) AS neighbors, coalesce(tri.n, 0) AS triangles,
+       CASE WHEN d.n > 1 THEN 2.0::DOUBLE * coalesce(tri.n, 0) / (d.n * (d.n - 1)) ELSE 0.0 END AS clustering
+FROM nodes LEFT JOIN deg_all d USING (node) LEFT JOIN tri USING (node)
+"""
+
+
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnormalised PageRank, damping 0.85, after 50 rounds."""
     return ops.pagerank(_edges(spark, data_dir), iterations=50, damping=0.85)
@@ -103,3 +122,27 @@ SELECT * FROM (
   FROM ranks WHERE round = 50)
 WHERE rank_position <= 100
 """
+
+
+def link_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees and PageRank after 50 rounds of every node."""
+    return ops.node_report(_edges(spark, data_dir))
+
+
+LINK_FILE_REPORT_SQL = PAGERANK_SQL.replace("SELECT node, rank FROM ranks WHERE round = 50", """
+SELECT coalesce(o.src, i.node) AS node, coalesce(o.out_degree, 0) AS out_degree, coalesce(i.n, 0) AS in_degree, r.rank
+FROM deg o FULL OUTER JOIN (SELECT dst AS node, count(*) AS n FROM links GROUP BY dst) i ON o.src = i.node
+LEFT JOIN (SELECT node, rank FROM ranks WHERE round = 50) r ON r.node = coalesce(o.src, i.node)
+""")
+
+
+def link_file_report_job(spark: SparkSession, paths: str | list[str], nodes_path: str, iterations: int = 50) -> dict[str, int]:
+    """From text files with one link per line to a Parquet table of all nodes.
+
+    Returns how many lines were skipped, by kind: blank, comment, one field.
+    """
+    parsed = L.parse_edge_lines(L.read_lines(spark, paths), "value")
+    skipped = parsed.where(F.col("kind") != "edge").groupBy("kind").count().collect()
+    edges = parsed.where(F.col("kind") == "edge").select("src", "dst")
+    ops.node_report(edges, iterations).write.parquet(nodes_path)
+    return {kind: 0 for kind in ("blank", "comment", "one field")} | {r["kind"]: r["count"] for r in skipped}

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.operators import spatial as ops
+from tarn.operators import density, spatial as ops
 from tarn.sources.sinks import write_delimited
 from tarn.sources.tables import read_table
 
@@ -188,3 +188,8 @@ def distance_outliers_job(spark: SparkSession, points_dir: str, out_dir: str,
     earlier output in ``out_dir``."""
     outliers = ops.distance_outliers(spark.read.parquet(points_dir), r, k)
     write_delimited(outliers, out_dir, sep=",", mode="overwrite")
+
+
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense cluster of every position, or none for noise (r = 40, k = 50)."""
+    return density.density_clusters(_points(spark, data_dir), r=40, k=50)

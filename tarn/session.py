@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -72,3 +72,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tarn-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str = "rows") -> DataFrame:
+    """The rows of ``df``, computed once and read back from the checkpoint root.
+
+    Like a checkpoint, this cuts the plan and survives lost executors.  Unlike
+    one, it also forgets the estimated size, which a join multiplies: in a loop
+    of joins that estimate would soon have millions of digits.  Spark then
+    knows the true size and can send small tables to all tasks.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
