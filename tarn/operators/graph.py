@@ -8,6 +8,8 @@ never an array of neighbours held in one row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,18 +144,20 @@ class _Graph:
         return self.degrees.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
 
     def step(self, ranks: DataFrame, damping: float) -> DataFrame:
-        """One round: ranked sources share their rank over their links; a
-        node's new rank is ``(1 - damping) + damping * received``.  Nodes that
-        receive nothing drop out."""
+        """One round: a node's new rank is ``(1 - damping) + damping * received``.
+        Nodes that receive nothing drop out."""
+        return self.received(ranks).select(
+            "node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
+
+    def received(self, ranks: DataFrame) -> DataFrame:
+        """``node, received``: ranked sources share their rank over their links."""
         salted = (ranks.select(F.col("node").alias("src"), "rank")
                   .join(F.broadcast(self.heavy), "src", "left")
                   .select("src", "rank", F.explode(F.sequence(
                       F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt")))
         sent = self.links.join(salted, ["src", "salt"]).select(
             "dst", (F.col("rank") / F.col("out_degree")).alias("share"))
-        received = sent.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("received"))
-        return received.select(
-            "node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
+        return sent.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("received"))
 
 
 def pagerank(edges: DataFrame, iterations: int = 50, damping: float = 0.85,
@@ -173,6 +177,26 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float = 0.85,
     return graph.finish(ranks)
 
 
+def personalised_pagerank(edges: DataFrame, restarts: Sequence[str], iterations: int = 50, damping: float = 0.85,
+                          checkpoint_every: int = 5) -> DataFrame:
+    """PageRank seen from the ``restarts``: only they start with a rank, and
+    only they get ``1 - damping`` in every round.
+
+    Restart nodes without any link are ignored, the others keep a rank.  Has a
+    row for them and for every node that ``iterations`` links can reach.
+    """
+    graph = _Graph(edges)
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).where(F.col("node").isin(*restarts)).distinct()
+    nodes = nodes.checkpoint()
+    ranks = nodes.withColumn("rank", F.lit(1.0))
+    for i in range(1, iterations + 1):
+        moved = graph.received(ranks).select("node", (F.lit(damping) * F.col("received")).alias("rank"))
+        ranks = moved.unionByName(nodes.withColumn("rank", F.lit(1.0 - damping))).groupBy("node").agg(F.sum("rank").alias("rank"))
+        if checkpoint_every and i % checkpoint_every == 0 and i < iterations:
+            ranks = ranks.checkpoint()
+    return graph.finish(ranks)
+
+
 def pagerank_until_converged(edges: DataFrame, max_rounds: int = 200, tol: float = 1e-6,
                              damping: float = 0.85, checkpoint_every: int = 5) -> DataFrame:
     """PageRank until a round leaves the set of ranked nodes unchanged and

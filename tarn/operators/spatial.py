@@ -47,6 +47,22 @@ def valid_rectangles(rects: DataFrame) -> DataFrame:
     return rects.where(ok & (F.col("w") >= 0) & (F.col("h") >= 0))
 
 
+def spatial_join_windows(points: DataFrame, rects: DataFrame, windows: DataFrame) -> DataFrame:
+    """``window_id`` with the rectangle and position columns of the spatial
+    join, for every window that holds the position.
+
+    ``windows`` has ``window_id`` and two corners, ``x1, y1, x2, y2``, borders
+    included; a window with a null corner or corners the wrong way round holds
+    nothing.  Windows are joined like rectangles, and only the positions that
+    some window holds look for rectangles.
+    """
+    boxes = windows.select(F.col("window_id").alias("rect_id"), F.col("x1").alias("x"), F.col("y1").alias("y"),
+                           (F.col("y2") - F.col("y1")).alias("h"), (F.col("x2") - F.col("x1")).alias("w"))
+    inside = spatial_join(points, boxes).select(F.col("rect_id").alias("window_id"), "px", "py")
+    held = inside.select(F.col("px").alias("x"), F.col("py").alias("y"))
+    return spatial_join(held, rects).join(inside, ["px", "py"]).select("window_id", *RECT_COLUMNS, "px", "py")
+
+
 def expand_by_weight(df: DataFrame, weight_col: str = "weight", chunk: int = 100_000) -> DataFrame:
     """Turn each row into ``weight`` identical rows (without the weight).
 

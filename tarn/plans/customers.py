@@ -274,3 +274,16 @@ def sample_transactions(spark: SparkSession, data_dir: str, fraction: float = 0.
     table is split into files."""
     tx = _transactions(spark, data_dir).select(*ops.TX_COLUMNS)
     return ops.sample_rows(tx, fraction, seed, "trans_id")
+
+
+def customer_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country summary with the countries' names, null where a code has none."""
+    names = read_table(spark, data_dir, "nation").select(F.col("n_nationkey").alias("country_code"), F.col("n_name").alias("country_name"))
+    return country_summary(spark, data_dir).join(names, "country_code", "left").select(
+        "country_code", "country_name", "num_customers", "min_total", "max_total")
+
+
+CUSTOMER_COUNTRY_NAMES_SQL = f"""
+SELECT country_code, n_name AS country_name, num_customers, min_total, max_total
+FROM ({COUNTRY_SUMMARY_SQL}) LEFT JOIN nation ON n_nationkey = country_code
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators import documents as ops
 from tarn.operators import messages as msg
+from tarn.operators.json_fields import field_report
 from tarn.session import scratch_path
 from tarn.sources import json_docs
 from tarn.sources.sinks import write_parquet
@@ -347,3 +348,15 @@ def publish_bios_job(spark: SparkSession, data_dir: str, fmt: str = "text",
     (``fmt="kafka"``, broker and topic in ``options``) or, where no broker
     exists, as lines of text files under ``path``."""
     json_docs.publish_records(publish_bios(spark, data_dir), fmt, path, options)
+
+
+def feed_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field found in the valid messages of the feed, with type and frequency."""
+    text = F.col("payload").cast("string")
+    return field_report(read_table(spark, data_dir, "bio_feed").where(msg.is_one_object(text)).select(text.alias("text")))
+
+
+def json_lines_field_report(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The same report for JSON Lines files without a schema; lines that are not one object are skipped."""
+    lines = spark.read.text(paths)
+    return field_report(lines.where(msg.is_one_object(F.col("value"))).select(F.col("value").alias("text")))

@@ -110,6 +110,27 @@ def pagerank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.pagerank_until_converged(_edges(spark, data_dir), max_rounds=200, tol=1e-6)
 
 
+def pagerank_personalised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank seen from the hubs, nodes 1 to 12, after 50 rounds."""
+    return ops.personalised_pagerank(_edges(spark, data_dir), [str(i) for i in range(1, 13)], iterations=50)
+
+
+PAGERANK_PERSONALISED_SQL = _EDGES_CTE.replace("WITH t AS", "WITH RECURSIVE t AS") + """,
+hubs AS (SELECT node FROM (SELECT src AS node FROM links UNION SELECT dst FROM links)
+         WHERE node IN ('1', '2', '3', '4', '5', '6', '7', '8', '9', '10', '11', '12')),
+ranks(round, node, rank) AS (
+  SELECT 0, node, 1.0::DOUBLE FROM hubs
+  UNION ALL
+  SELECT round, node, sum(rank) FROM (
+    SELECT r.round + 1 AS round, l.dst AS node, 0.85 * r.rank / d.out_degree AS rank
+    FROM ranks r JOIN deg d ON r.node = d.src JOIN links l ON l.src = r.node WHERE r.round < 50
+    UNION ALL
+    SELECT DISTINCT r.round + 1, h.node, 0.15::DOUBLE FROM ranks r JOIN hubs h ON true WHERE r.round < 50)
+  GROUP BY round, node)
+SELECT node, rank FROM ranks WHERE round = 50
+"""
+
+
 def top_ranked_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 nodes with the highest rank after 50 rounds."""
     return ops.top_ranked_nodes(pagerank(spark, data_dir), 100)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.sources import lines as L
-from tarn.sources.sinks import write_parquet
+from tarn.sources.sinks import write_delimited, write_parquet
 from tarn.sources.tables import read_table
 
 KEYS = ["file_name", "line_no"]
@@ -79,6 +79,47 @@ def ingest_job(spark: SparkSession, data_dir: str, kind: str, out_dir: str,
         parsed.unpersist()
 
 
+def summarise_uploads(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """``id, name, salary, num_transactions, total_sum, min_items`` per id among
+    uploaded customers and buyers.
+
+    Both inputs hold valid lines.  The last customer line of an id counts: the
+    one in the last file by name, and there the last line.
+    """
+    last = F.max_by(F.struct("name", "salary"), F.struct("file_name", "line_no")).alias("customer")
+    spent = transactions.groupBy(F.col("cust_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("num_transactions"), F.sum("trans_total").alias("total_sum"), F.min("trans_num_items").alias("min_items"))
+    return (customers.groupBy("id").agg(last).join(spent, "id", "full")
+            .select("id", "customer.name", "customer.salary", F.coalesce("num_transactions", F.lit(0)).alias("num_transactions"),
+                    F.coalesce("total_sum", F.lit(0.0)).alias("total_sum"), "min_items"))
+
+
+def upload_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer summary of all uploaded customer and transaction lines."""
+    return summarise_uploads(_valid(spark, data_dir, "customers"), _valid(spark, data_dir, "transactions"))
+
+
+def upload_summary_job(spark: SparkSession, upload_dir: str, out_dir: str, quarantine_dir: str) -> None:
+    """From a folder of uploaded CSV files to tab-separated summary lines in
+    ascending order of id; invalid lines are set aside as Parquet rows with
+    ``kind, file_name, line, reason``.
+
+    A line's place in its file is the start of the block that a task reads and
+    its position there, so large files are read by many tasks.
+    """
+    lines = spark.read.text(upload_dir).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("line_no"),
+        F.col("value").alias("line"))
+    parsed = {}
+    for kind in ("customers", "transactions"):
+        part, fields, fewest, most = LAYOUTS[kind]
+        parsed[kind] = L.split_valid(L.parse_csv_lines(L.select_files(lines, part, ".csv"), fields, fewest, most), KEYS, fields)
+    bad = [rejected.select(F.lit(kind).alias("kind"), "file_name", "line", "reason") for kind, (_, rejected) in parsed.items()]
+    write_parquet(bad[0].unionByName(bad[1]), quarantine_dir)
+    write_delimited(summarise_uploads(parsed["customers"][0], parsed["transactions"][0]), out_dir, order_by=["id"])
+
+
 _FIELDS_SQL = """
 WITH sel AS (
   SELECT file_name, line_no, line,
@@ -132,3 +173,13 @@ SELECT * FROM (
   FROM sel WHERE len(parts) >= 2)
 WHERE x IS NOT NULL AND y IS NOT NULL
 """
+
+UPLOAD_CUSTOMER_SUMMARY_SQL = f"""
+WITH c AS ({INGEST_CUSTOMER_LINES_SQL}), t AS ({INGEST_TRANSACTION_LINES_SQL}),
+newest AS (SELECT id, name, salary FROM c
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1),
+spent AS (SELECT cust_id AS id, count(*) AS n, sum(trans_total) AS total, min(trans_num_items) AS items FROM t GROUP BY cust_id)
+SELECT coalesce(newest.id, spent.id) AS id, name, salary, coalesce(n, 0) AS num_transactions,
+       coalesce(total, 0.0) AS total_sum, items AS min_items
+FROM newest FULL OUTER JOIN spent ON newest.id = spent.id
+"""

@@ -193,3 +193,15 @@ def distance_outliers_job(spark: SparkSession, points_dir: str, out_dir: str,
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense cluster of every position, or none for noise (r = 40, k = 50)."""
     return density.density_clusters(_points(spark, data_dir), r=40, k=50)
+
+
+def spatial_join_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windowed spatial join for all query windows at once."""
+    return ops.spatial_join_windows(_points(spark, data_dir), _rects(spark, data_dir), read_table(spark, data_dir, "query_windows"))
+
+
+SPATIAL_JOIN_WINDOWS_SQL = _VALID_CTE + """
+SELECT q.window_id, r.rect_id, r.x, r.y, r.w, r.h, p.px, p.py
+FROM query_windows q JOIN p ON p.px BETWEEN q.x1 AND q.x2 AND p.py BETWEEN q.y1 AND q.y2
+JOIN r ON p.px BETWEEN r.x AND r.x + r.w AND p.py BETWEEN r.y AND r.y + r.h
+"""

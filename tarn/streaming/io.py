@@ -51,6 +51,26 @@ def read_table_stream(spark: SparkSession, data_dir: str, table: str,
                             f"{table}.parquet")
 
 
+def write_ordered_segments(rows: DataFrame, order: str, per_file: int, path: str) -> None:
+    """Write ``rows`` as files of at most ``per_file`` rows for ``read_file_stream``
+    to read in ascending ``order``.
+
+    A file stream takes the oldest file first, and tasks finish in any order.
+    So the files get modification times one second apart, in the order of their
+    rows.
+    """
+    spark = rows.sparkSession
+    parts = max(1, -(-rows.count() // per_file))
+    (rows.repartitionByRange(parts, order).sortWithinPartitions(order)
+     .write.option("maxRecordsPerFile", per_file).parquet(path))
+    files = (spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg(F.min(order).alias("first")).orderBy("first").collect())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    store = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for i, row in enumerate(files):
+        store.setTimes(hadoop.Path(spark._jvm.java.net.URI(row["file"])), 1_000_000_000_000 + 1000 * i, -1)
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
                       max_per_batch: int = 20, group: str | None = None) -> DataFrame:
     """Subscribe to a topic from the earliest offset, at most

@@ -83,7 +83,8 @@ def test_triangles_around_a_hub(spark, limit):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("query,sql", [(graph_jobs.link_clustering, graph_jobs.LINK_CLUSTERING_SQL),
-                                       (graph_jobs.link_file_report, graph_jobs.LINK_FILE_REPORT_SQL)])
+                                       (graph_jobs.link_file_report, graph_jobs.LINK_FILE_REPORT_SQL),
+                                       (graph_jobs.pagerank_personalised, graph_jobs.PAGERANK_PERSONALISED_SQL)])
 def test_graph_reports_match_sql(spark, query, sql, folder, request):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)

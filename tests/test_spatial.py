@@ -16,6 +16,7 @@ ORACLES = [
     (spatial.top_cell_neighbors, spatial.TOP_CELL_NEIGHBORS_SQL),
     (spatial.radius_neighbor_counts, spatial.RADIUS_NEIGHBOR_COUNTS_SQL),
     (spatial.distance_outliers, spatial.DISTANCE_OUTLIERS_SQL),
+    (spatial.spatial_join_windows, spatial.SPATIAL_JOIN_WINDOWS_SQL),
 ]
 
 
