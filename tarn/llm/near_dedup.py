@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.llm.words import BASE, WordHashes, mix, slices, window_hashes
-from tarn.session import checkpoint_root, scratch_path
+from tarn.session import checkpoint_root, scratch_path, stored
 
 #: Words in a shingle.
 SHINGLE = 5
@@ -235,7 +235,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFram
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     close = pairs.where(F.least("n", "m") >= least * F.greatest("n", "m"))
-    texts = texts_of(texts, close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint())
+    texts = texts_of(texts, stored(close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
     return (close.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint"))
@@ -298,12 +298,12 @@ def remaining_pairs(members: DataFrame, texts: DataFrame, least: float) -> DataF
     """
     unsettled = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("class").alias("x"), F.max("class").alias("y"))
                  .where("size > 2 and x != y").select("bucket"))
-    left = members.join(unsettled, "bucket", "left_semi").select("doc_id", "class").distinct().checkpoint()
-    rare = rare_shingles(texts_of(texts, left), least).checkpoint()
+    left = stored(members.join(unsettled, "bucket", "left_semi").select("doc_id", "class").distinct())
+    rare = stored(rare_shingles(texts_of(texts, left), least), "rare-shingles")
     largest = (rare.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("size"))
                .groupBy("shingle").agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"))
                .where("classes > 1").select("shingle", "largest"))
-    shared = rare.join(largest, "shingle").checkpoint()
+    shared = stored(rare.join(largest, "shingle"), "rare-shingles")
     one = shared.where("class != largest").select(
         "shingle", F.col("doc_id").alias("a"), F.col("shingles").alias("n"), F.col("place").alias("i"), F.col("class").alias("x"))
     other = shared.select("shingle", F.col("doc_id").alias("b"), F.col("shingles").alias("m"), F.col("place").alias("j"),
@@ -324,15 +324,15 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     the logarithm of the longest chain.
     """
     ends = classes.select("doc_id", "class")
-    edges = (links.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b").where("x != y")
-             .select(F.explode(F.array(F.struct(F.col("x"), F.col("y")), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))).alias("e"))
-             .select("e.x", "e.y").distinct().checkpoint())
-    labels = edges.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("label")).checkpoint()
+    edges = stored(links.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b").where("x != y")
+                   .select(F.explode(F.array(F.struct(F.col("x"), F.col("y")), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))).alias("e"))
+                   .select("e.x", "e.y").distinct(), "links")
+    labels = stored(edges.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("label")), "labels")
     while True:
         near = (edges.join(labels.toDF("y", "other"), "y").groupBy("x").agg(F.min("other").alias("near"))
                 .join(labels, "x").select("x", F.least("near", "label").alias("label"), F.col("label").alias("was")))
-        jumped = (near.join(labels.toDF("label", "next"), "label", "left")
-                  .select("x", F.least("label", F.coalesce("next", "label")).alias("label"), "was").checkpoint())
+        jumped = stored(near.join(labels.toDF("label", "next"), "label", "left")
+                        .select("x", F.least("label", F.coalesce("next", "label")).alias("label"), "was"), "labels")
         labels = jumped.select("x", "label")
         if jumped.where("label != was").isEmpty():
             break
@@ -368,26 +368,26 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = placed.join(sizes, "bucket")
     weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    members = shared.select("bucket", "doc_id", "shingles").join(weights, "doc_id").checkpoint()
+    members = stored(shared.select("bucket", "doc_id", "shingles").join(weights, "doc_id"), "members")
 
-    classes = members.select("doc_id").distinct().withColumn("class", F.col("doc_id")).checkpoint()
+    classes = stored(members.select("doc_id").distinct().withColumn("class", F.col("doc_id")), "classes")
     texts = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     tried, first = None, True
     while True:
         pairs = candidate_pairs(members.join(classes, "doc_id"), first)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        links = verified_links(pairs, texts, least).checkpoint()
+        pairs = stored(pairs, "pairs")
+        links = stored(verified_links(pairs, texts, least), "links")
         done = links.isEmpty()
         if done and not first:
             break
         if not done:
-            classes = merge_classes(classes, links).checkpoint()
+            classes = stored(merge_classes(classes, links), "classes")
         tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
         first = False
-    rest = remaining_pairs(members.join(classes, "doc_id"), texts, least).join(tried, ["a", "b"], "left_anti").checkpoint()
-    links = verified_links(rest, texts, least).checkpoint()
+    rest = stored(remaining_pairs(members.join(classes, "doc_id"), texts, least).join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = stored(verified_links(rest, texts, least), "links")
     if not links.isEmpty():
         classes = merge_classes(classes, links)
     return (same.join(classes.withColumnRenamed("doc_id", "head"), "head", "left")
