@@ -13,6 +13,7 @@ ORACLES = [
     (plans.customer_spend_profile, plans.CUSTOMER_SPEND_PROFILE_SQL),
     (plans.age_gender_stats, plans.AGE_GENDER_STATS_SQL),
     (plans.country_summary, plans.COUNTRY_SUMMARY_SQL),
+    (plans.customer_country_names, plans.CUSTOMER_COUNTRY_NAMES_SQL),
     (plans.orphan_transactions, plans.ORPHAN_TRANSACTIONS_SQL),
     (plans.top_customers_by_spend, plans.TOP_CUSTOMERS_BY_SPEND_SQL),
     (plans.transactions_at_least, plans.TRANSACTIONS_AT_LEAST_SQL),
