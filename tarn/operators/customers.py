@@ -88,14 +88,14 @@ def customer_spend_profile(customers: DataFrame, tx: DataFrame,
 
     ``for_rollup`` adds what statistics over several customers need:
     ``num_totals``, the number of non-null totals (the row count also counts
-    transactions whose total is missing), and ``known``, whether the id is a
+    transactions whose total is missing), and ``is_customer``, whether the id is a
     customer's.
     """
     cols = ["id", "age", "gender", "min_total", "max_total",
             _zero_if_null("num_transactions", 0), _zero_if_null("total_sum", 0.0)]
     if for_rollup:
-        cols += [_zero_if_null("num_totals", 0), _zero_if_null("known", False)]
-    return _all_ids_joined(customers.withColumn("known", F.lit(True)), tx).select(*cols)
+        cols += [_zero_if_null("num_totals", 0), _zero_if_null("is_customer", False)]
+    return _all_ids_joined(customers.withColumn("is_customer", F.lit(True)), tx).select(*cols)
 
 
 def age_band(age: Column, closed_top: bool = True) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.ranking import row_number_within
-from tarn.session import checkpoint_root
+from tarn.session import checkpoint_root, stored
 
 
 class DepthExceeded(RuntimeError):
@@ -116,14 +116,38 @@ def tree_integrity_report(parents: DataFrame, max_depth: int | None = None) -> D
             .where(F.col("kind").isNotNull()))
 
 
+def root_distances(parents: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """``id, root, depth`` of every category below a root (depth 0): how many
+    parent links lead there.
+
+    Every row holds one pointer upwards and its length.  A round replaces each
+    pointer by that of its target, so a chain of ``n`` takes about ``log2(n)``
+    rounds of rows that stay small.  Depths have no gaps, so once a round
+    reaches no root, only cycles are left; they and what hangs below them, or
+    below a missing parent, have no root and no row.
+    """
+    nav = _navigation(parents)
+    state = stored(nav.where("parent is null or parent_exists").select(
+        "id", F.coalesce("parent", "id").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth"),
+        F.col("parent").isNull().alias("reached")), "pointers")
+    span, moving = 1, True
+    while moving:
+        targets = state.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("reached").alias("there"))
+        moved = stored(state.where("not reached").join(targets, "root").select(
+            "id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("there").alias("reached")), "pointers")
+        moving = not moved.where("reached").isEmpty()
+        if moving and max_depth is not None and span > max_depth:
+            raise DepthExceeded(f"parent chains deeper than {max_depth}")
+        state, span = stored(state.where("reached").unionByName(moved), "pointers"), 2 * span
+    return state.where("reached").drop("reached")
+
+
 def tree_height(parents: DataFrame, max_depth: int | None = None,
                 roots: DataFrame | None = None) -> DataFrame:
     """Height in nodes of the tree below every root (null parent), or below
-    the roots given: one plus the longest ancestor path among the nodes
-    whose walk ends at it."""
-    walks = walk_up(parents, max_depth).where(F.col("reason") == "root")
-    heights = (walks.groupBy(F.col("last").alias("root"))
-               .agg((F.max(F.size("path")) + 1).cast("int").alias("height")))
+    the roots given."""
+    heights = (root_distances(parents, max_depth).groupBy("root")
+               .agg((F.max("depth") + 1).cast("int").alias("height")))
     return _only(heights, "root", roots)
 
 

@@ -143,7 +143,7 @@ def age_gender_report(spark: SparkSession, data_dir: str, profile_dir: str,
     profile = ops.customer_spend_profile(_customers(spark, data_dir),
                                          _transactions(spark, data_dir), for_rollup=True)
     write_parquet(profile, profile_dir)
-    stats = ops.age_gender_stats_from_profile(spark.read.parquet(profile_dir).where("known"), closed_top)
+    stats = ops.age_gender_stats_from_profile(spark.read.parquet(profile_dir).where("is_customer"), closed_top)
     write_delimited(stats, out_dir, order_by=["age_range", "gender"])
 
 

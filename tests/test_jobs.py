@@ -30,9 +30,9 @@ def test_age_gender_report_reads_its_intermediate(spark, sf001, tmp_dir):
     profile, out = os.path.join(tmp_dir, "profile"), os.path.join(tmp_dir, "report")
     customers.age_gender_report(spark, sf001, profile, out)
     written = spark.read.parquet(profile)
-    assert_same_rows(written.drop("num_totals", "known").collect(), customers.customer_spend_profile(spark, sf001).collect())
+    assert_same_rows(written.drop("num_totals", "is_customer").collect(), customers.customer_spend_profile(spark, sf001).collect())
     known = spark.read.parquet(sf001 + "/customers.parquet").select("id").distinct()
-    assert written.where("known").count() == known.count()
+    assert written.where("is_customer").count() == known.count()
     assert len(_lines(out)) == customers.age_gender_stats(spark, sf001).count()
 
 

@@ -1,6 +1,7 @@
 from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarn.operators import trees as ops
 from tarn.plans import trees
@@ -106,3 +107,9 @@ def test_subsets_of_starts_and_roots(spark, parents):
     assert sorted(tuple(r) for r in ops.tree_parent(kids, nodes).collect()) == [("b", "a"), ("b", "d")]
     only_a = spark.createDataFrame([("a",)], "id string")
     assert {r.root for r in ops.tree_descendants(kids, roots=only_a).collect()} == {"a"}
+
+
+def test_height_of_a_very_deep_tree(spark):
+    chain = spark.range(0, 100_000).select(F.col("id").cast("string").alias("id"), F.when(F.col("id") > 0, (F.col("id") - 1).cast("string")).alias("parent"))
+    odd = spark.createDataFrame([("x", "y"), ("y", "x"), ("below", "x"), ("lost", "nowhere"), ("child", "lost"), ("self", "self"), ("top", None)], "id string, parent string")
+    assert {tuple(r) for r in ops.tree_height(chain.unionByName(odd)).collect()} == {("0", 100_000), ("top", 1)}
