@@ -214,7 +214,7 @@ def top_cell_neighbors(density: DataFrame, k: int = 50, cells: int = 500) -> Dat
 
 # --- distance neighbours and outliers ---------------------------------------------
 
-def _cell_keys(side: int) -> list[Column]:
+def cell_keys(side: int) -> list[Column]:
     return [_floor_div(F.col("x"), side).alias("cx"), _floor_div(F.col("y"), side).alias("cy")]
 
 
@@ -227,7 +227,7 @@ def radius_neighbor_counts(points: DataFrame, r: int = 25) -> DataFrame:
     return expand_by_weight(counted.select("x", "y", "neighbors", "weight"))
 
 
-def _cell_side_within(r: int) -> int:
+def cell_side_within(r: int) -> int:
     """Largest cell side whose integer points are all within ``r`` of each
     other: ``2 (s - 1)^2 <= r^2``."""
     s = int(math.floor(r / math.sqrt(2))) + 1
@@ -286,7 +286,7 @@ def _within_counts(probes: DataFrame, keyed: DataFrame, cell_counts: DataFrame,
 
 
 def _keyed_cells(positions: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
-    keyed = positions.select("x", "y", "weight", *_cell_keys(side))
+    keyed = positions.select("x", "y", "weight", *cell_keys(side))
     cell_counts = keyed.groupBy("cx", "cy").agg(F.sum("weight").alias("cell_rows"))
     return keyed, cell_counts
 
@@ -300,7 +300,7 @@ def position_neighbor_counts_by_cover(positions: DataFrame, r: int) -> DataFrame
     position follows the circle's boundary, not its area."""
     if r <= 0:
         return positions.select("x", "y", "weight", (F.col("weight") - 1).alias("neighbors"))
-    side = _cell_side_within(r)
+    side = cell_side_within(r)
     keyed, cell_counts = _keyed_cells(positions, side)
     within = _within_counts(keyed, keyed, cell_counts, r, side)
     return (positions.join(within, ["x", "y"])
@@ -319,7 +319,7 @@ def outlier_positions(positions: DataFrame, r: int, k: int) -> DataFrame:
     """
     if r <= 0:
         return positions.where(F.col("weight") - 1 < k)
-    side = _cell_side_within(r)
+    side = cell_side_within(r)
     keyed, cell_counts = _keyed_cells(positions, side)
     sparse = (keyed.join(cell_counts.where(F.col("cell_rows") <= k), ["cx", "cy"])
               .select("x", "y", "weight", "cx", "cy"))
