@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators import customers as ops
+from tarn.operators import segments
+from tarn.session import scratch_path
 from tarn.sources.sinks import write_delimited, write_parquet
 from tarn.sources.tables import read_table
 
@@ -287,3 +289,16 @@ CUSTOMER_COUNTRY_NAMES_SQL = f"""
 SELECT country_code, n_name AS country_name, num_customers, min_total, max_total
 FROM ({COUNTRY_SUMMARY_SQL}) LEFT JOIN nation ON n_nationkey = country_code
 """
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers in six segments of similar habits."""
+    return customer_segments_job(spark, data_dir, scratch_path(spark, "segments"))
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str, segments_path: str) -> DataFrame:
+    """Find the segments, write them as a small table by which
+    ``segments.place_buyers`` can place later buyers, and place all present ones."""
+    habits = segments.buyer_habits(_transactions(spark, data_dir))
+    write_parquet(segments.find_segments(habits), segments_path)
+    return segments.place_buyers(habits, spark.read.parquet(segments_path))

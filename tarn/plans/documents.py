@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators import documents as ops
 from tarn.operators import messages as msg
+from tarn.operators.itemsets import frequent_sets
 from tarn.operators.json_fields import field_report
 from tarn.session import scratch_path
 from tarn.sources import json_docs
@@ -360,3 +361,8 @@ def json_lines_field_report(spark: SparkSession, paths: str | list[str]) -> Data
     """The same report for JSON Lines files without a schema; lines that are not one object are skipped."""
     lines = spark.read.text(paths)
     return field_report(lines.where(msg.is_one_object(F.col("value"))).select(F.col("value").alias("text")))
+
+
+def contribution_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributions that at least 5 documents and 1% of them hold together."""
+    return frequent_sets(_bios(spark, data_dir), "contribs")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.operators import text as ops
+from tarn.session import scratch_path
 from tarn.sources.sinks import write_delimited
 from tarn.sources.tables import read_table
 
@@ -56,3 +57,22 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct tokens."""
     return ops.approx_distinct_words(_lines(spark, data_dir))
+
+
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word the lines that hold it, with a weight to rank them by;
+    written in word order and read back."""
+    path = scratch_path(spark, "word-index")
+    ops.write_word_index(ops.word_index(read_table(spark, data_dir, "text_lines")), path)
+    return spark.read.parquet(path)
+
+
+WORD_INDEX_SQL = r"""
+WITH held AS (
+  SELECT word, line_id, count(*) AS count
+  FROM (SELECT line_id, unnest(regexp_split_to_array(value, '[ \t\n\r\f]+')) AS word FROM text_lines)
+  WHERE word <> '' GROUP BY word, line_id)
+SELECT word, line_id, count,
+       count * ln((SELECT count(*) FROM text_lines)::DOUBLE / count(*) OVER (PARTITION BY word)) AS weight
+FROM held
+"""
