@@ -1,8 +1,9 @@
-"""Connected components of an undirected graph given as pairs of nodes."""
+"""Components of a graph given as pairs of nodes: what links join at all, and
+what can reach each other along them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.session import stored
@@ -36,3 +37,69 @@ def connected_components(links: DataFrame) -> DataFrame:
                        .join(moved.toDF("y", "to"), "y").select("x", F.col("to").alias("y"))
                        .where("x != y").distinct(), "links")
     return found
+
+
+def _drawn(node: str) -> Column:
+    """A node with a hash before it: an order that no numbering of the nodes can spoil."""
+    return F.struct(F.xxhash64(node).alias("draw"), F.col(node).alias("node"))
+
+
+def _least_reaching(arcs: DataFrame) -> DataFrame:
+    """``way, node, least``: the least node from which the arcs of one way
+    (``way, a, b``) lead to ``node``, itself included.
+
+    Nodes pass their least on to those that they link to.  What reaches a
+    node's least reaches the node too, so each also takes over the least of its
+    least, and long chains need few rounds.
+    """
+    nodes = arcs.select("way", F.explode(F.array("a", "b")).alias("node")).distinct()
+    reach = stored(nodes.select("way", "node", _drawn("node").alias("least")), "reach")
+    unknown = F.lit(None).cast(reach.schema["least"].dataType).alias("old")
+    moving = True
+    while moving:
+        sent = arcs.join(reach.withColumnRenamed("node", "a"), ["way", "a"]).select("way", F.col("b").alias("node"), "least", unknown)
+        # Only nodes that know a lesser one can lend it.
+        lesser = reach.where("least.node != node")
+        lent = (lesser.select("way", "node", F.col("least.node").alias("via"))
+                .join(lesser.select("way", F.col("node").alias("via"), "least"), ["way", "via"]).select("way", "node", "least", unknown))
+        reach = stored(reach.select("way", "node", "least", F.col("least").alias("old")).unionByName(sent).unionByName(lent)
+                       .groupBy("way", "node").agg(F.min("least").alias("least"), F.max("old").alias("old")), "reach")
+        moving = not reach.where("least != old").isEmpty()
+        reach = reach.drop("old")
+    return reach
+
+
+def strong_components(links: DataFrame) -> DataFrame:
+    """``node, core`` of every node in ``links`` (``a, b``): the smallest node
+    that it can reach along the links and that can reach it.
+
+    A node whose least ancestor is also its least descendant belongs with it.
+    All others can only belong together if they have the same ancestor and the
+    same descendant, so links between different ones are dropped, and the rest
+    is searched again.
+    """
+    links = stored(links.select("a", "b").distinct(), "links")
+    edges = links.where("a != b")
+    settled = links.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0)
+    while not edges.isEmpty():
+        ways = F.array(F.struct(F.lit(True).alias("way"), "a", "b"), F.struct(F.lit(False).alias("way"), F.col("b").alias("a"), F.col("a").alias("b")))
+        reach = _least_reaching(stored(edges.select(F.explode(ways).alias("e")).select("e.*"), "links"))
+        ends = stored(reach.groupBy("node").agg(F.max(F.when(F.col("way"), F.col("least"))).alias("above"),
+                                                F.max(F.when(~F.col("way"), F.col("least"))).alias("below")))
+        settled = settled.unionByName(ends.where("above = below").select("node", F.col("above.node").alias("root")))
+        rest = ends.where("above != below").select("node", F.struct("above", "below").alias("part"))
+        edges = stored(edges.join(rest.toDF("a", "part"), "a").join(rest.toDF("b", "other"), "b").where("part = other").select("a", "b"), "links")
+    cores = settled.groupBy("root").agg(F.min("node").alias("core"))
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return (nodes.join(settled.join(cores, "root").select("node", "core"), "node", "left")
+            .select("node", F.coalesce("core", "node").alias("core")))
+
+
+def component_report(links: DataFrame) -> DataFrame:
+    """``node, component, component_size, core, core_size`` of every node in
+    ``links`` (``a, b``); links with a missing end are ignored."""
+    links = links.where("a is not null and b is not null")
+    found = stored(connected_components(links).join(strong_components(links), "node"))
+    for kind in ("component", "core"):
+        found = found.join(found.groupBy(kind).agg(F.count(F.lit(1)).alias(f"{kind}_size")), kind)
+    return found.select("node", "component", "component_size", "core", "core_size")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators import graph as ops
+from tarn.operators.components import component_report
 from tarn.sources import lines as L
 from tarn.sources.tables import read_table
 
@@ -86,6 +87,11 @@ FROM nodes LEFT JOIN deg_all d USING (node) LEFT JOIN tri USING (node)
 """
 
 
+def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which nodes links connect at all, and which can reach each other along them."""
+    return component_report(_edges(spark, data_dir).toDF("line_no", "a", "b"))
+
+
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnormalised PageRank, damping 0.85, after 50 rounds."""
     return ops.pagerank(_edges(spark, data_dir), iterations=50, damping=0.85)

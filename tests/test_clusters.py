@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tarn.operators import density, graph
-from tarn.operators.components import connected_components
+from tarn.operators.components import component_report, connected_components
 from tarn.plans import graph as graph_jobs
 from tarn.plans import spatial
 from tests.compare import assert_matches_sql
@@ -33,6 +33,48 @@ def test_components_of_chains_stars_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def reachable(start, after):
+    seen, todo = {start}, [start]
+    while todo:
+        new = after.get(todo.pop(), set()) - seen
+        seen |= new
+        todo += new
+    return seen
+
+
+def brute_components(links):
+    """Both kinds of component of every node, by walking from each."""
+    after, both = {}, {}
+    for a, b in links:
+        after.setdefault(a, set()).add(b)
+        both.setdefault(a, set()).add(b)
+        both.setdefault(b, set()).add(a)
+    ahead = {n: reachable(n, after) for n in both}
+    out = {}
+    for n in both:
+        whole, core = reachable(n, both), {m for m in ahead[n] if n in ahead[m]}
+        out[n] = (min(whole), len(whole), min(core), len(core))
+    return out
+
+
+def test_strong_components_of_rings_chains_and_random_links(spark):
+    rng = random.Random(5)
+    links = [(f"r{i}", f"r{(i + 1) % 9}") for i in range(9)] + [(f"c{i:02}", f"c{i + 1:02}") for i in range(10)]
+    links += [("r7", "c00"), ("alone", "alone"), ("é", "z"), ("z", "é"), ("Z", "z"), ("c07", "c05")]
+    links += [(f"n{rng.randrange(60)}", f"n{rng.randrange(60)}") for _ in range(80)]
+    links += links[::5]
+    rng.shuffle(links)
+    rows = spark.createDataFrame([*links, (None, "x"), ("x", None)], "a string, b string")
+    assert {r[0]: tuple(r[1:]) for r in component_report(rows).collect()} == brute_components(links)
+    assert component_report(spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+def test_components_of_the_link_table(spark, sf001):
+    links = [(r["src"], r["dst"]) for r in graph_jobs.clean_edge_list(spark, sf001).collect()]
+    found = {r[0]: tuple(r[1:]) for r in graph_jobs.link_components(spark, sf001).collect()}
+    assert found == brute_components(links)
+
+
 def brute_clusters(points, r, k):
     rows = Counter(p for p in points if None not in p)
     near = lambda p, q: (p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2
