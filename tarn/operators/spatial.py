@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -221,9 +223,8 @@ def cell_keys(side: int) -> list[Column]:
 def radius_neighbor_counts(points: DataFrame, r: int = 25) -> DataFrame:
     """One row per point row: ``x, y, neighbors`` within distance ``r``.
 
-    Cells that lie inside the circle count as a whole, so the work follows
-    the circle's edge at every radius."""
-    counted = position_neighbor_counts_by_cover(weighted_positions(points), r)
+    The work per position follows the circle's edge at every radius."""
+    counted = position_neighbor_counts(weighted_positions(points), r)
     return expand_by_weight(counted.select("x", "y", "neighbors", "weight"))
 
 
@@ -307,6 +308,40 @@ def position_neighbor_counts_by_cover(positions: DataFrame, r: int) -> DataFrame
             .select("x", "y", "weight", (F.col("within") - 1).alias("neighbors")))
 
 
+def position_neighbor_counts_by_tile(positions: DataFrame, r: int, side: int = 1000) -> DataFrame:
+    """The same counts for a small ``r``, with little more than one row shuffled
+    for each position.
+
+    Every position goes to its own tile and to the others within ``r`` of it.
+    There the positions are sorted row by row, and each row of a circle is a
+    range of them, whose weight is the difference of two running sums.  A tile
+    holds at most ``(side + 2 r)^2`` positions, however dense the points are.
+    """
+    def count(tile: pd.DataFrame) -> pd.DataFrame:
+        width = tile["x"].max() - tile["x"].min() + 2 * r + 1
+        tile = tile.assign(at=(tile["y"] - tile["y"].min()) * width + tile["x"] - tile["x"].min() + r).sort_values("at")
+        at, total = tile["at"].to_numpy(), np.concatenate([[0], tile["weight"].to_numpy().cumsum()])
+        home = tile[tile["home"]]
+        within = np.zeros(len(home), dtype="int64")
+        for dy in range(-r, r + 1):
+            half, middle = math.isqrt(r * r - dy * dy), home["at"].to_numpy() + dy * width
+            within += total[np.searchsorted(at, middle + half, "right")] - total[np.searchsorted(at, middle - half, "left")]
+        return home[["x", "y", "weight"]].assign(neighbors=within - 1)
+
+    near = {c: F.sequence(_floor_div(F.col(c) - r, side), _floor_div(F.col(c) + r, side)) for c in ("x", "y")}
+    spread = (positions.select("x", "y", "weight", F.explode(near["x"]).alias("tx"), near["y"].alias("_ty"))
+              .select("x", "y", "weight", "tx", F.explode("_ty").alias("ty"))
+              .withColumn("home", (F.col("tx") == _floor_div(F.col("x"), side)) & (F.col("ty") == _floor_div(F.col("y"), side))))
+    return spread.groupBy("tx", "ty").applyInPandas(count, "x bigint, y bigint, weight bigint, neighbors bigint")
+
+
+def position_neighbor_counts(positions: DataFrame, r: int) -> DataFrame:
+    """``x, y, weight, neighbors`` of weighted positions: the other point rows
+    within distance ``r``, by tiles while these stay small."""
+    by = position_neighbor_counts_by_tile if 0 < r <= 100 else position_neighbor_counts_by_cover
+    return by(positions, r)
+
+
 def outlier_positions(positions: DataFrame, r: int, k: int) -> DataFrame:
     """Weighted positions whose rows have fewer than ``k`` other rows within
     distance ``r``.

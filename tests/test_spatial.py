@@ -105,3 +105,21 @@ def test_top_cells_ties_and_few_cells(spark):
     assert ids[2:] == sorted(ids[2:])
     nbrs = ops.top_cell_neighbors(dens, 2).collect()
     assert {r.cell_id for r in nbrs} == {1, 2} and len(nbrs) == 3 + 5
+
+
+def test_circles_across_tiles(spark):
+    # Made-up points around the origin, many of them at one position.
+    rng = random.Random(8)
+    points = [(rng.randint(-30, 30), rng.randint(-30, 30)) for _ in range(300)] + [(0, 0)] * 20 + [(None, 1)]
+    kept = [p for p in points if None not in p]
+    positions = ops.weighted_positions(spark.createDataFrame(points, "x long, y long"))
+    for r in (1, 7):
+        found = ops.position_neighbor_counts_by_tile(positions, r, side=10).collect()
+        assert {(f["x"], f["y"]): (f["weight"], f["neighbors"]) for f in found} == {
+            (x, y): (kept.count((x, y)), sum((x - a) ** 2 + (y - b) ** 2 <= r * r for a, b in kept) - 1) for x, y in kept}
+        assert len(found) == len(set(kept))
+
+
+def test_small_circles_send_no_position_to_every_cell(spark, capsys):
+    ops.radius_neighbor_counts(spark.createDataFrame([(1, 1), (2, 2)], "x long, y long")).explain()
+    assert "Join" not in capsys.readouterr().out
