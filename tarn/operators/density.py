@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.components import connected_components
-from tarn.operators.spatial import cell_keys, cell_side_within, position_neighbor_counts_by_cover, weighted_positions
+from tarn.operators.spatial import cell_keys, cell_side_within, position_neighbor_counts, weighted_positions
 from tarn.session import stored
 
 
@@ -66,7 +66,7 @@ def density_clusters(points: DataFrame, r: int = 40, k: int = 50) -> DataFrame:
     larger than the area it covers.
     """
     side = cell_side_within(r)
-    counted = stored(position_neighbor_counts_by_cover(weighted_positions(points), r).select(
+    counted = stored(position_neighbor_counts(weighted_positions(points), r).select(
         "x", "y", F.col("weight").alias("num_points"), (F.col("neighbors") >= k).alias("core"), *cell_keys(side)), "positions")
     core = counted.where("core").select("x", "y", "cx", "cy")
     cells = core.select(F.struct("cx", "cy").alias("a")).distinct().select("a", F.col("a").alias("b"))
