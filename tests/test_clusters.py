@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tarn.operators import density, graph
+from tarn.operators import components, density, graph
 from tarn.operators.components import component_report, connected_components
 from tarn.plans import graph as graph_jobs
 from tarn.plans import spatial
@@ -69,6 +69,23 @@ def test_strong_components_of_rings_chains_and_random_links(spark):
     assert component_report(spark.createDataFrame([], "a string, b string")).count() == 0
 
 
+def test_a_well_linked_core_is_searched_once(spark, monkeypatch):
+    rng = random.Random(7)
+    links = [(rng.randrange(400), rng.randrange(400)) for _ in range(3200)] + [(i, i + 1) for i in range(390, 420)]
+    kept, searched = components.stored, []
+
+    def counted(rows, purpose="rows"):
+        rows = kept(rows, purpose)
+        if purpose == "reach":
+            searched.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(components, "stored", counted)
+    found = {r[0]: tuple(r[1:]) for r in component_report(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == brute_components(links)
+    assert sum(searched) < 3 * len(found)  # each node once in both directions, and a small rest
+
+
 def test_components_of_the_link_table(spark, sf001):
     links = [(r["src"], r["dst"]) for r in graph_jobs.clean_edge_list(spark, sf001).collect()]
     found = {r[0]: tuple(r[1:]) for r in graph_jobs.link_components(spark, sf001).collect()}
