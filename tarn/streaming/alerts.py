@@ -44,33 +44,48 @@ def new_purchases(tx: DataFrame, known: DataFrame) -> DataFrame:
     buyer's last.  Purchases without a buyer or a finite total are ignored.
     """
     amount = F.col("trans_total").try_cast("decimal(24,6)")
-    rows = tx.select("trans_id", "cust_id", "trans_total", amount.alias("amount"))
-    return (rows.where("trans_id is not null and cust_id is not null and amount is not null").dropDuplicates(["trans_id"])
-            .join(known, "cust_id", "left").where("last_id is null or trans_id > last_id").drop("last_id")
+    rows = tx.select("trans_id", "cust_id", "trans_total").where(F.col("trans_id").isNotNull() & F.col("cust_id").isNotNull() & amount.isNotNull())
+    # The amount, wider than the total that it comes from, is added once the rows have moved.
+    return (rows.dropDuplicates(["trans_id"]).join(known, "cust_id", "left").where("last_id is null or trans_id > last_id").drop("last_id")
+            .withColumn("amount", amount)
             .fillna({"purchases": 0}).withColumn("spent", F.coalesce("spent", F.lit(0).cast("decimal(34,6)"))))
 
 
+def _sums_before(rows: DataFrame, *keys: str) -> DataFrame:
+    """Adds the earlier purchases with the same ``keys`` to ``purchases`` and ``spent``."""
+    earlier = Window.partitionBy(*keys).orderBy("trans_id").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({"purchases": F.col("purchases") + F.count(F.lit(1)).over(earlier),
+                             "spent": (F.col("spent") + F.coalesce(F.sum("amount").over(earlier), F.lit(0))).cast("decimal(34,6)")})
+
+
+def _sums_before_by_stretch(rows: DataFrame, stretch: int) -> DataFrame:
+    """The same sums per buyer, taken within stretches of ``stretch`` ids and then
+    over the stretches, so that the purchases of one buyer fill many tasks."""
+    rows = rows.withColumn("stretch", F.floor(F.col("trans_id") / F.lit(stretch)))
+    totals = rows.groupBy("cust_id", "stretch").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    before = Window.partitionBy("cust_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("cust_id", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n"),
+                            F.coalesce(F.sum("total").over(before), F.lit(0)).alias("total"))
+    moved = rows.join(offsets, ["cust_id", "stretch"]).withColumns(
+        {"purchases": F.col("purchases") + F.col("n"), "spent": (F.col("spent") + F.col("total")).cast("decimal(34,6)")})
+    return _sums_before(moved, "cust_id", "stretch").drop("stretch", "n", "total")
+
+
 def purchase_alerts(purchases: DataFrame, at_least: int, factor: int, stretch: int = 10_000) -> DataFrame:
     """Purchases above ``factor`` times the mean of at least ``at_least`` earlier ones.
 
-    Running sums are taken within stretches of ``stretch`` ids and then over the
-    stretches, so a buyer with a large share of all purchases fills many tasks.
+    ``purchases`` lie together by buyer, so running sums need no further exchange.
+    Only the purchases of buyers with more than ``stretch`` of them are dealt out
+    again.  Such buyers are fewer than one in ``stretch`` purchases, a safe broadcast.
     Amounts are added as decimals: no order of adding changes a sum.
     """
-    rows = purchases.withColumn("stretch", F.floor(F.col("trans_id") / F.lit(stretch)))
-    totals = rows.groupBy("cust_id", "stretch").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
-    before = Window.partitionBy("cust_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("cust_id", "stretch", F.sum("n").over(before).alias("n"), F.sum("total").over(before).alias("total"))
-    inside = Window.partitionBy("cust_id", "stretch").orderBy("trans_id").rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast("decimal(34,6)")
-    count = F.col("purchases") + F.coalesce("n", F.lit(0)) + F.count(F.lit(1)).over(inside)
-    spent = F.col("spent") + F.coalesce("total", zero) + F.coalesce(F.sum("amount").over(inside), zero)
-    judged = (rows.join(offsets, ["cust_id", "stretch"])
-              .withColumns({"num_earlier": count, "earlier": spent.cast("decimal(34,6)")})
-              .where((F.col("num_earlier") >= at_least) & (F.col("amount") * F.col("num_earlier").cast("decimal(12,0)")
-                                                           > F.col("earlier") * F.lit(factor).cast("decimal(3,0)"))))
-    return judged.select("trans_id", "cust_id", "trans_total", "num_earlier",
-                         (F.col("earlier").cast("double") / F.col("num_earlier")).alias("avg_earlier"))
+    busy = F.broadcast(purchases.groupBy("cust_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > stretch).select("cust_id"))
+    summed = (_sums_before(purchases.join(busy, "cust_id", "left_anti"), "cust_id")
+              .unionByName(_sums_before_by_stretch(purchases.join(busy, "cust_id", "left_semi"), stretch)))
+    judged = summed.where((F.col("purchases") >= at_least) & (F.col("amount") * F.col("purchases").cast("decimal(12,0)")
+                                                              > F.col("spent") * F.lit(factor).cast("decimal(3,0)")))
+    return judged.select("trans_id", "cust_id", "trans_total", F.col("purchases").alias("num_earlier"),
+                         (F.col("spent").cast("double") / F.col("purchases")).alias("avg_earlier"))
 
 
 def purchase_alerts_stream(tx: DataFrame, out_dir: str, state_dir: str, checkpoint_dir: str,
@@ -85,7 +100,7 @@ def purchase_alerts_stream(tx: DataFrame, out_dir: str, state_dir: str, checkpoi
         spark, n = batch.sparkSession, batch_id + 1
         purchases = new_purchases(batch, _added(_sums(spark, state_dir, _folders(n - 1)))).persist()
         try:
-            purchase_alerts(purchases, at_least, factor).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+            purchase_alerts(purchases, at_least, factor).hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
             own = purchases.select("cust_id", F.lit(1).cast("bigint").alias("purchases"), F.col("amount").cast("decimal(34,6)").alias("spent"),
                                    F.col("trans_id").alias("last_id"))
             recent = _sums(spark, state_dir, _folders(n - 1, n & (n - 1)))

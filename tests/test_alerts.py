@@ -51,3 +51,30 @@ def test_alerts_over_many_batches_and_a_restart(spark, tmp_path):
 def test_alerts_of_no_purchases(spark, tmp_path):
     spark.createDataFrame([], "trans_id long, cust_id long, trans_total double").write.parquet(str(tmp_path / "transactions.parquet"))
     assert streams.stream_purchase_alerts(spark, str(tmp_path)).collect() == []
+
+
+def judged(spark, rows, stretch):
+    """Alerts of one batch of made-up purchases that lie together by buyer, as a stream hands them over."""
+    tx = spark.createDataFrame([(i, b, None if c is None else c / 100) for i, b, c in rows], "trans_id long, cust_id long, trans_total double")
+    known = spark.createDataFrame([], alerts.SUMS)
+    purchases = alerts.new_purchases(tx, known).repartition("cust_id").persist()
+    return purchases, alerts.purchase_alerts(purchases, 5, 10, stretch)
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 40, 10_000])
+def test_buyers_with_many_and_with_few_purchases_in_a_batch(spark, stretch):
+    rng = random.Random(stretch)
+    rows = [(i, rng.choice([1, 1, 1, 2, 3, 4, None]), rng.choice([1999, 2000] * 8 + [-500, 60000, None])) for i in range(-50, 250)]
+    rows += rows[::3] + [(None, 1, 2000), (None, None, None)]
+    purchases, found = judged(spark, rows, stretch)
+    expected = brute_alerts(rows)
+    assert expected and {r[0]: tuple(r[1:]) for r in found.collect()} == expected
+    purchases.unpersist()
+
+
+def test_purchases_of_ordinary_buyers_stay_where_they_are(spark):
+    purchases, found = judged(spark, [(i, i % 20, 60000 if i > 180 else 2000) for i in range(200)], 50)
+    assert len(found.collect()) == 19
+    ran = found._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert "Window" in ran and "stretch" not in ran
+    purchases.unpersist()
