Send each pair of neighbours between tasks less often in link_clustering

Symptom: Links travelled in both directions through every step, and the distinct links were worked out anew for several of them, so the job shuffled over 20 times its input.
Evidence: Over 1 million link lines it wrote 216 MB of shuffle and took 3730 CPU seconds per GB.
Fix: Two neighbours are now one row from the start, which meets the link counts of its two ends one after the other, and all steps share one exchange of the distinct pairs; self-loops only add their nodes.
Effect: at 1 GB of input CPU 829 -> 814 s, shuffle 2.30 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 37 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 4430 -> 3632 s, shuffle 14.96 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 55 -> 71 s, peak JVM execution memory of a task 1208 -> 772 MB; with hot keys, at 1 GB of input CPU 900 -> 760 s, shuffle 2.31 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -31,7 +31,8 @@ def link_buckets(limit: int) -> Column:
 
 
 def links_with_degrees(links: DataFrame, degrees: DataFrame, limit: int) -> DataFrame:
-    """``src, salt, dst, out_degree`` of every distinct link.
+    """``src, salt, dst, out_degree`` of every distinct link, with any other
+    columns that ``links`` has.
 
     A source with more than ``limit`` links would meet its degree in one task.
     So its links are dealt to buckets, ``salt``, by a hash of the destination,
@@ -40,9 +41,10 @@ def links_with_degrees(links: DataFrame, degrees: DataFrame, limit: int) -> Data
     """
     heavy = degrees.where(F.col("out_degree") > limit).select("src", link_buckets(limit).alias("buckets"))
     salt = F.pmod(F.xxhash64("dst"), F.coalesce("buckets", F.lit(1))).cast("int")
-    dealt = links.join(F.broadcast(heavy), "src", "left").select("src", salt.alias("salt"), "dst")
+    others = [c for c in links.columns if c != "src"]
+    dealt = links.join(F.broadcast(heavy), "src", "left").select("src", salt.alias("salt"), *others)
     repeated = degrees.select("src", "out_degree", F.explode(F.sequence(F.lit(0), link_buckets(limit) - 1)).alias("salt"))
-    return dealt.join(repeated, ["src", "salt"]).select("src", "salt", "dst", "out_degree")
+    return dealt.join(repeated, ["src", "salt"]).select("src", "salt", *others, "out_degree")
 
 
 def out_links(edges: DataFrame, limit: int = 1_000_000) -> DataFrame:
@@ -72,27 +74,27 @@ def link_clustering(edges: DataFrame, limit: int = 1_000_000) -> DataFrame:
     root of twice their number.  Each triangle is then found once, at the
     corner where two of its links start.
     """
-    links = distinct_links(edges).where("src is not null and dst is not null")
-    ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    joined = links.where("src != dst").select(F.explode(ways).alias("e")).select("e.*").distinct()
-    degrees = out_degrees(joined)
-    forward = F.col("src") < F.col("dst")
-    # Both directions of a link meet and bring the degrees of both ends.
-    pairs = (links_with_degrees(joined, degrees, limit)
-             .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-             .agg(F.max(F.when(forward, F.col("out_degree"))).alias("m"), F.max(F.when(~forward, F.col("out_degree"))).alias("n")))
+    ends = (edges.where("src is not null and dst is not null")
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")))
+    pairs, loops = distinct_links(ends.where("src < dst")), distinct_links(ends.where("src = dst"))
+    # The last condition always holds; joins ask for it, and so all uses share one count.
+    degrees = out_degrees(pairs.select(F.explode(F.array("src", "dst")).alias("src")).where("src is not null"))
+    # A pair meets the degree of one end, m, and then that of the other, n.
+    half = links_with_degrees(pairs, degrees, limit).select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("out_degree").alias("m"))
+    whole = links_with_degrees(half, degrees, limit).select(F.col("dst").alias("a"), F.col("src").alias("b"), "m", F.col("out_degree").alias("n"))
     rising = F.col("m") <= F.col("n")
-    directed = pairs.select(F.when(rising, F.col("a")).otherwise(F.col("b")).alias("low"),
+    directed = whole.select(F.when(rising, F.col("a")).otherwise(F.col("b")).alias("low"),
                             F.when(rising, F.col("b")).otherwise(F.col("a")).alias("high"))
-    corners = (directed.withColumnRenamed("high", "a").join(directed.withColumnRenamed("high", "b"), "low").where("a < b")
-               .join(pairs.select("a", "b"), ["a", "b"]))
-    triangles = (corners.select(F.explode(F.array("low", "a", "b")).alias("node"))
+    corners = (directed.withColumnRenamed("high", "src").join(directed.withColumnRenamed("high", "dst"), "low").where("src < dst")
+               .join(pairs, ["src", "dst"]))
+    triangles = (corners.select(F.explode(F.array("low", "src", "dst")).alias("node"))
                  .groupBy("node").agg(F.count(F.lit(1)).alias("triangles")))
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    near, found = F.coalesce("out_degree", F.lit(0)), F.coalesce("triangles", F.lit(0))
-    return (nodes.join(degrees.withColumnRenamed("src", "node"), "node", "left").join(triangles, "node", "left")
-            .select("node", near.alias("neighbors"), found.alias("triangles"),
-                    F.when(near > 1, 2.0 * found / (near * (near - 1.0))).otherwise(0.0).alias("clustering")))
+    none, near, found = F.lit(0).cast("bigint"), F.col("neighbors"), F.col("triangles")
+    return (degrees.select(F.col("src").alias("node"), F.col("out_degree").alias("neighbors"), none.alias("triangles"))
+            .unionByName(loops.select(F.col("src").alias("node"), none.alias("neighbors"), none.alias("triangles")))
+            .unionByName(triangles.select("node", none.alias("neighbors"), "triangles"))
+            .groupBy("node").agg(F.sum("neighbors").alias("neighbors"), F.sum("triangles").alias("triangles"))
+            .withColumn("clustering", F.when(near > 1, 2.0 * found / (near * (near - 1.0))).otherwise(0.0)))
 
 
 def node_report(edges: DataFrame, iterations: int = 50, damping: float = 0.85) -> DataFrame:

@@ -140,6 +140,24 @@ def test_triangles_around_a_hub(spark, limit):
         assert tuple(found[node][1:]) == (len(others), triangles, pytest.approx(triangles / pairs if pairs else 0.0))
 
 
+def exchanges(plan):
+    """The exchanges that a query ran, without those whose result another one shared."""
+    inner = {"AdaptiveSparkPlan": "executedPlan", "ShuffleQueryStage": "plan", "BroadcastQueryStage": "plan", "ResultQueryStage": "plan"}
+    name = plan.nodeName()
+    if name in inner:
+        return exchanges(getattr(plan, inner[name])())
+    below = [] if name == "ReusedExchange" else [x for i in range(plan.children().size()) for x in exchanges(plan.children().apply(i))]
+    return below + [plan.simpleString(100)] * (name == "Exchange")
+
+
+def test_clustering_brings_copies_of_links_together_once(spark):
+    links = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "a"), ("c", "c"), ("d", "d"), ("d", "d"), ("a", None), (None, "e"), (None, None)]
+    found = graph.link_clustering(spark.createDataFrame(links * 2, "src string, dst string"))
+    assert {tuple(r) for r in found.collect()} == {("a", 2, 1, 1.0), ("b", 2, 1, 1.0), ("c", 2, 1, 1.0), ("d", 0, 0, 0.0)}
+    by_both_ends = [x for x in exchanges(found._jdf.queryExecution().executedPlan()) if x.count("#") == 2]
+    assert len(by_both_ends) == 2  # one for neighbours, one for links from a node to itself
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("query,sql", [(graph_jobs.link_clustering, graph_jobs.LINK_CLUSTERING_SQL),
                                        (graph_jobs.link_file_report, graph_jobs.LINK_FILE_REPORT_SQL),
